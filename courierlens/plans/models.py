@@ -56,12 +56,12 @@ def eta_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return eta.holdout_predictions(model, split)
 
 
-def score_orders(model, features: DataFrame) -> DataFrame:
-    """(order_id, eta_minutes, invalid_reason) for ETA feature rows."""
+def score_orders(model, features: DataFrame, keys=("order_id",)) -> DataFrame:
+    """(keys..., eta_minutes, invalid_reason) for ETA feature rows."""
     reason = first_failed_check(eta_input_checks())
     checked = features.withColumn("invalid_reason", reason)
     scored = eta.predict(model, checked)
-    return scored.select("order_id",
+    return scored.select(*keys,
                          F.when(F.col("invalid_reason").isNull(), F.col("eta_minutes"))
                          .alias("eta_minutes"), "invalid_reason")
 
