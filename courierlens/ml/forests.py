@@ -31,6 +31,9 @@ RIDER_FEATURES = ["avg_speed_kmph", "experience_months", "rider_order_count",
 RIDER_LABEL = "rating"
 
 MAX_DEPTH = 30  # the deepest tree Spark grows
+# Split statistics gathered per pass; more nodes per pass means fewer passes over
+# the data for deep trees. Node ids are cached per row for the same reason.
+HISTOGRAM_MB = 512
 
 
 def _scaling_stage(scaling: Scaling, prefix: str) -> SQLTransformer:
@@ -71,7 +74,8 @@ def train_high_value(features: DataFrame, seed: int = SEED, num_trees: int = 200
         featuresCol="_hv_features", labelCol="_hv_label", predictionCol="_hv_prediction",
         probabilityCol="_hv_probability", rawPredictionCol="_hv_raw", numTrees=num_trees,
         maxDepth=max_depth, maxBins=max_bins, impurity="gini", featureSubsetStrategy="2",
-        bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=min_instances, seed=seed)
+        bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=min_instances, seed=seed,
+        cacheNodeIds=True, maxMemoryInMB=HISTOGRAM_MB)
     model = _forest_pipeline(scaling, "_hv_", forest).fit(train_rows)
     test = predict_high_value(model, split.where(F.col("is_test")))
     m = binary_metrics(test, HIGH_VALUE_LABEL, "high_value").first()
@@ -110,7 +114,8 @@ def train_rider(features: DataFrame, seed: int = SEED, num_trees: int = 200,
         featuresCol="_rr_features", labelCol=RIDER_LABEL, predictionCol="_rr_prediction",
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="variance",
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-        minInstancesPerNode=min_instances, seed=seed)
+        minInstancesPerNode=min_instances, seed=seed, cacheNodeIds=True,
+        maxMemoryInMB=HISTOGRAM_MB)
     model = _forest_pipeline(scaling, "_rr_", forest).fit(train_rows)
     test = predict_rider(model, split.where(F.col("is_test")))
     m = regression_metrics(test, RIDER_LABEL, "predicted_rating").first()

@@ -17,11 +17,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE turns sort-merge joins into broadcast joins
 # only when the runtime size of a side is under the threshold, splits skewed
-# partitions (one customer can hold a tenth of all orders) and coalesces small
-# shuffle partitions.
+# partitions (one customer can hold a tenth of all orders) and coalesces shuffle
+# partitions to the advisory size rather than to the core count, so iterative
+# model fits over small tables do not pay for many near-empty tasks per pass.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

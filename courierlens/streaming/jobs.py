@@ -35,8 +35,14 @@ QUOTE_LATENESS = "3 days"    # quote requests arrive up to 2 days out of order
 REVIEW_LATENESS = "30 days"
 
 
-def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = stream_path(spark, data_dir, name)
+def _base(spark: SparkSession, data_dir: str, name: str, state_dir: str | None) -> str:
+    """Folder of a stream's checkpoint and sinks (``state_dir`` overrides it)."""
+    return state_dir.rstrip("/") if state_dir else stream_path(spark, data_dir, name)
+
+
+def _paths(spark: SparkSession, data_dir: str, name: str,
+           state_dir: str | None = None) -> tuple[str, str]:
+    base = _base(spark, data_dir, name, state_dir)
     return f"{base}/checkpoint", f"{base}/sink"
 
 
@@ -48,13 +54,14 @@ def _start_file_sink(df: DataFrame, checkpoint: str, sink: str) -> None:
 
 # ------------------------------------------------------------ scoring streams
 
-def eta_stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def eta_stream_scores(spark: SparkSession, data_dir: str,
+                      state_dir: str | None = None) -> DataFrame:
     """Score each arriving order version once with the saved ETA model.
 
     Riders and users are static lookups joined to every micro-batch.
     """
     model = load_model(model_path(spark, data_dir, "eta"))
-    checkpoint, sink = _paths(spark, data_dir, "eta_stream_scores")
+    checkpoint, sink = _paths(spark, data_dir, "eta_stream_scores", state_dir)
     t = Tables(spark, data_dir)
     versions = (table_stream(spark, data_dir, "delivery_orders")
                 .withWatermark("updated_at", ORDER_LATENESS)
@@ -68,10 +75,11 @@ def eta_stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def sentiment_stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_stream_scores(spark: SparkSession, data_dir: str,
+                            state_dir: str | None = None) -> DataFrame:
     """Score each arriving review once with the saved sentiment model."""
     model = load_model(model_path(spark, data_dir, "sentiment"))
-    checkpoint, sink = _paths(spark, data_dir, "sentiment_stream_scores")
+    checkpoint, sink = _paths(spark, data_dir, "sentiment_stream_scores", state_dir)
     reviews = (table_stream(spark, data_dir, "feedback")
                .withWatermark("submitted_at", REVIEW_LATENESS)
                .dropDuplicates(["feedback_id", "submitted_at"])
@@ -83,11 +91,12 @@ def sentiment_stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def eta_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def eta_quote_stream(spark: SparkSession, data_dir: str,
+                     state_dir: str | None = None) -> DataFrame:
     """Validate and score arriving quote requests; invalid ones also go to quarantine."""
     model = load_model(model_path(spark, data_dir, "eta"))
-    checkpoint, sink = _paths(spark, data_dir, "eta_quote_stream")
-    quarantine = f"{stream_path(spark, data_dir, 'eta_quote_stream')}/quarantine"
+    checkpoint, sink = _paths(spark, data_dir, "eta_quote_stream", state_dir)
+    quarantine = f"{_base(spark, data_dir, 'eta_quote_stream', state_dir)}/quarantine"
     requests = (table_stream(spark, data_dir, "eta_requests")
                 .withWatermark("requested_at", QUOTE_LATENESS)
                 .dropDuplicates(["request_id", "requested_at"]))
@@ -126,9 +135,10 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
      .partitionBy(BUCKET).parquet(path))
 
 
-def orders_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_stream_upsert(spark: SparkSession, data_dir: str,
+                         state_dir: str | None = None) -> DataFrame:
     """Keep a current-orders table up to date from the order stream."""
-    base = stream_path(spark, data_dir, "orders_stream_upsert")
+    base = _base(spark, data_dir, "orders_stream_upsert", state_dir)
     table = f"{base}/current_orders"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -141,8 +151,9 @@ def orders_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, table)
 
 
-def _maintain_kpis(spark: SparkSession, data_dir: str, name: str, daily: bool) -> str:
-    base = stream_path(spark, data_dir, name)
+def _maintain_kpis(spark: SparkSession, data_dir: str, name: str, daily: bool,
+                   state_dir: str | None) -> str:
+    base = _base(spark, data_dir, name, state_dir)
     table, aggregates = f"{base}/current_orders", f"{base}/bucket_aggregates"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -163,9 +174,11 @@ def _read_aggregates(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def kpi_overview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_overview_stream(spark: SparkSession, data_dir: str,
+                        state_dir: str | None = None) -> DataFrame:
     """Order KPIs over the stream, each order counted once in its latest version."""
-    agg = _read_aggregates(spark, _maintain_kpis(spark, data_dir, "kpi_overview_stream", False))
+    agg = _read_aggregates(spark, _maintain_kpis(spark, data_dir, "kpi_overview_stream", False,
+                                               state_dir))
     if agg is None:
         return spark.createDataFrame([(0, None, 0.0)], "total_orders long, "
                                      "avg_delivery_minutes double, revenue double")
@@ -174,9 +187,11 @@ def kpi_overview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
 
 
-def order_kpis_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_kpis_daily_stream(spark: SparkSession, data_dir: str,
+                            state_dir: str | None = None) -> DataFrame:
     """Daily order KPIs over the stream; late orders count on their placing day."""
-    agg = _read_aggregates(spark, _maintain_kpis(spark, data_dir, "order_kpis_daily_stream", True))
+    agg = _read_aggregates(spark, _maintain_kpis(spark, data_dir, "order_kpis_daily_stream", True,
+                                               state_dir))
     if agg is None:
         return spark.createDataFrame([], "order_date date, orders long, delivered long, "
                                      "avg_delivery_minutes double, revenue double")
