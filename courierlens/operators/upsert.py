@@ -64,3 +64,29 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current table without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
+
+
+def insert_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
+                  partition: Column, partition_name: str = "event_date") -> None:
+    """Append the rows whose ``keys`` are not yet in the table at ``path``.
+
+    The table is partitioned by ``partition``, which must be a function of the
+    key (here the UTC date of an event time that is part of the key or equal on
+    all copies). Only the partitions present in ``rows`` are read, and only
+    their key columns, to find what is already there. Re-inserting the same rows
+    adds nothing, so a replayed stream batch is written once; no lateness bound
+    is assumed. The distinct partition values of one batch (event dates) are
+    few, so they are collected and used as a partition filter.
+    """
+    fresh = rows.dropDuplicates(keys).withColumn(partition_name, partition)
+    existing = read_existing(spark, path)
+    if existing is not None:
+        dates = [r[0] for r in fresh.select(partition_name).distinct().collect()]
+        seen = (existing.where(F.col(partition_name).isin(dates))
+                .select(*keys))
+        fresh = fresh.join(seen, keys, "left_anti")
+    fresh.write.mode("append").partitionBy(partition_name).parquet(path)
+
+
+def read_inserted(spark: SparkSession, path: str, partition_name: str = "event_date") -> DataFrame:
+    return spark.read.parquet(path).drop(partition_name)

@@ -3,9 +3,9 @@
 Every job reads its table as a stream of files, keeps its progress in a
 checkpoint under the data folder's workspace and writes exactly once:
 
-* scoring streams drop repeated rows with event-time state bounded by a
-  watermark, then score with the saved model; the file sink's commit log (or a
-  per-batch partition for two-table sinks) makes replays idempotent;
+* scoring streams score each micro-batch with the saved model and insert its
+  rows into a sink partitioned by event date only where their key is absent, so
+  repeated or replayed rows are written once and no lateness bound is needed;
 * order streams merge each micro-batch into a bucketed current-orders table by
   latest version (idempotent), recompute per-bucket aggregates for the buckets
   the batch touched, and rebuild the small KPI tables from those aggregates.
@@ -24,16 +24,12 @@ from courierlens.functions.expressions import utc_date
 from courierlens.ml import sentiment
 from courierlens.ml.common import load_model
 from courierlens.operators.dedupe import unique_users
-from courierlens.operators.upsert import BUCKET, merge_latest, read_current
+from courierlens.operators.upsert import (BUCKET, insert_absent, merge_latest, read_current,
+                                         read_inserted)
 from courierlens.plans.models import score_orders, score_requests
 from courierlens.session import model_path, stream_path
 from courierlens.sources.tables import Tables
-from courierlens.streaming.sources import run_to_end, table_stream, write_batch
-
-ORDER_LATENESS = "10 days"   # order versions are recorded up to 10 days after placing
-QUOTE_LATENESS = "3 days"    # quote requests arrive up to 2 days out of order
-REVIEW_LATENESS = "30 days"
-
+from courierlens.streaming.sources import run_to_end, table_stream
 
 def _base(spark: SparkSession, data_dir: str, name: str, state_dir: str | None) -> str:
     """Folder of a stream's checkpoint and sinks (``state_dir`` overrides it)."""
@@ -46,33 +42,44 @@ def _paths(spark: SparkSession, data_dir: str, name: str,
     return f"{base}/checkpoint", f"{base}/sink"
 
 
-def _start_file_sink(df: DataFrame, checkpoint: str, sink: str) -> None:
-    query = (df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(sink))
-    run_to_end(query)
+# ------------------------------------------------------------ scoring streams
+
+def _insert_stream(scored: DataFrame, checkpoint: str, targets) -> None:
+    """Run ``scored`` to the end, inserting each batch into every (path, keys,
+    partition, filter) target with insert-if-absent semantics."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for path, keys, partition, keep in targets:
+            rows = batch if keep is None else batch.where(keep)
+            insert_absent(batch.sparkSession, rows, path, keys, partition)
+        batch.unpersist()
 
+    query = (scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    run_to_end(query)
 
-# ------------------------------------------------------------ scoring streams
 
 def eta_stream_scores(spark: SparkSession, data_dir: str,
                       state_dir: str | None = None) -> DataFrame:
     """Score each arriving order version once with the saved ETA model.
 
-    Riders and users are static lookups joined to every micro-batch.
+    Riders and users are static lookups joined to every micro-batch. Versions
+    may arrive in any order and any number of times; the sink keeps one row per
+    (order_id, updated_at).
     """
     model = load_model(model_path(spark, data_dir, "eta"))
     checkpoint, sink = _paths(spark, data_dir, "eta_stream_scores", state_dir)
     t = Tables(spark, data_dir)
-    versions = (table_stream(spark, data_dir, "delivery_orders")
-                .withWatermark("updated_at", ORDER_LATENESS)
-                .dropDuplicates(["order_id", "updated_at"]))
+    versions = table_stream(spark, data_dir, "delivery_orders").where(
+        F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
     speed = t.riders.select(F.col("rider_id").alias("delivery_partner_id"), "avg_speed_kmph")
     loyalty = unique_users(t.users, ["loyalty_score"])
     features = (versions.join(speed, "delivery_partner_id", "left")
                 .join(loyalty, "user_id", "left"))
     scored = score_orders(model, features, keys=("order_id", "updated_at"))
-    _start_file_sink(scored, checkpoint, sink)
-    return spark.read.parquet(sink)
+    _insert_stream(scored, checkpoint,
+                   [(sink, ["order_id", "updated_at"], utc_date("updated_at"), None)])
+    return read_inserted(spark, sink)
 
 
 def sentiment_stream_scores(spark: SparkSession, data_dir: str,
@@ -81,37 +88,34 @@ def sentiment_stream_scores(spark: SparkSession, data_dir: str,
     model = load_model(model_path(spark, data_dir, "sentiment"))
     checkpoint, sink = _paths(spark, data_dir, "sentiment_stream_scores", state_dir)
     reviews = (table_stream(spark, data_dir, "feedback")
-               .withWatermark("submitted_at", REVIEW_LATENESS)
-               .dropDuplicates(["feedback_id", "submitted_at"])
-               .select("feedback_id", F.coalesce(F.col("review"), F.lit("")).alias("review")))
+               .where(F.col("feedback_id").isNotNull())
+               .select("feedback_id", "submitted_at",
+                       F.coalesce(F.col("review"), F.lit("")).alias("review")))
     scored = sentiment.predict(model, reviews).select(
         "feedback_id", F.col("predicted_sentiment").alias("sentiment"), "confidence",
-        "sentiment_name")
-    _start_file_sink(scored, checkpoint, sink)
-    return spark.read.parquet(sink)
+        "sentiment_name", "submitted_at")
+    _insert_stream(scored, checkpoint,
+                   [(sink, ["feedback_id"], utc_date("submitted_at"), None)])
+    return read_inserted(spark, sink).drop("submitted_at")
 
 
 def eta_quote_stream(spark: SparkSession, data_dir: str,
                      state_dir: str | None = None) -> DataFrame:
-    """Validate and score arriving quote requests; invalid ones also go to quarantine."""
+    """Validate and score arriving quote requests; invalid ones also go to quarantine.
+
+    A request is written once, however late or often it arrives.
+    """
     model = load_model(model_path(spark, data_dir, "eta"))
     checkpoint, sink = _paths(spark, data_dir, "eta_quote_stream", state_dir)
     quarantine = f"{_base(spark, data_dir, 'eta_quote_stream', state_dir)}/quarantine"
-    requests = (table_stream(spark, data_dir, "eta_requests")
-                .withWatermark("requested_at", QUOTE_LATENESS)
-                .dropDuplicates(["request_id", "requested_at"]))
+    requests = table_stream(spark, data_dir, "eta_requests").where(
+        F.col("request_id").isNotNull())
     scored = score_requests(model, requests)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, sink, batch_id)
-        write_batch(batch.where(F.col("invalid_reason").isNotNull()), quarantine, batch_id)
-        batch.unpersist()
-
-    query = (scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    return spark.read.parquet(sink).drop("batch_id")
+    day = utc_date("requested_at")
+    _insert_stream(scored, checkpoint,
+                   [(sink, ["request_id"], day, None),
+                    (quarantine, ["request_id"], day, F.col("invalid_reason").isNotNull())])
+    return read_inserted(spark, sink)
 
 
 # ------------------------------------------------------------ order upkeep streams

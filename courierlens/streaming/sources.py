@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courierlens.sources.schemas import TABLES
 
@@ -32,17 +31,6 @@ def folder_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``, replacing that batch only.
-
-    A batch replayed after a failure rewrites its own partition with the same
-    rows, so the sink holds each batch exactly once.
-    """
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
