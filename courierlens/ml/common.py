@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -12,11 +13,23 @@ from pyspark.sql import functions as F
 from courierlens.operators.preprocess import sql_number
 
 __all__ = ["SEED", "ModelMissing", "TrainResult", "class1_probability", "load_model",
-           "metrics_frame", "save_model", "sql_number"]
+           "metrics_frame", "right_sized", "save_model", "sql_number"]
 
 SEED = 42
 
 
+# Iterative learners run one or more Spark jobs per iteration. On small training
+# sets the per-task overhead of many near-empty partitions dominates, so the
+# training rows are coalesced (a narrow step, no shuffle) to about this many rows
+# per partition; large sets keep their partitioning.
+ROWS_PER_PARTITION = 50_000
+
+
+def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` coalesced to ceil(n_rows / rows_per_partition) partitions at most."""
+    return df.coalesce(max(1, math.ceil(n_rows / rows_per_partition)))
+
+
 class ModelMissing(RuntimeError):
     """No saved model where a scoring job expects one."""
 

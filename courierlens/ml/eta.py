@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens.functions.expressions import TRAFFIC_LEVELS
-from courierlens.ml.common import SEED, TrainResult, sql_number
+from courierlens.ml.common import SEED, TrainResult, right_sized, sql_number
 from courierlens.operators.metrics import regression_metrics
 from courierlens.operators.preprocess import Scaling, fit_scaling
 from courierlens.operators.splits import seeded_split
@@ -77,8 +77,8 @@ def train(features: DataFrame, seed: int = SEED, max_iter: int = 100, max_depth:
     label_mean = float(train_rows.agg(F.avg(LABEL)).first()[0] or 0.0)
     pipeline = build_pipeline(scaling, label_mean, max_iter, max_depth, learning_rate,
                               max_bins, seed)
-    model = pipeline.fit(train_rows.withColumn(
-        "_eta_residual", F.col(LABEL) - F.lit(label_mean)))
+    fit_rows = right_sized(train_rows, int(counts["n_train"]))
+    model = pipeline.fit(fit_rows.withColumn("_eta_residual", F.col(LABEL) - F.lit(label_mean)))
     holdout = holdout_predictions(model, split)
     m = regression_metrics(holdout, "actual", "predicted").first()
     split.unpersist()

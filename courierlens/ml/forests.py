@@ -33,7 +33,10 @@ RIDER_LABEL = "rating"
 MAX_DEPTH = 30  # the deepest tree Spark grows
 # Split statistics gathered per pass; more nodes per pass means fewer passes over
 # the data for deep trees. Node ids are cached per row for the same reason.
-HISTOGRAM_MB = 512
+HISTOGRAM_MB = 1024
+# Candidate thresholds per feature. Deep trees aggregate one histogram per node
+# and feature each pass, so the bin count sets the cost of every pass.
+FOREST_BINS = 64
 
 
 def _scaling_stage(scaling: Scaling, prefix: str) -> SQLTransformer:
@@ -64,7 +67,7 @@ def high_value_split(features: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def train_high_value(features: DataFrame, seed: int = SEED, num_trees: int = 200,
-                     max_depth: int = MAX_DEPTH, max_bins: int = 256,
+                     max_depth: int = MAX_DEPTH, max_bins: int = FOREST_BINS,
                      min_instances: int = 1) -> TrainResult:
     split = high_value_split(features, seed).persist()
     train_rows = split.where(~F.col("is_test")).withColumn(
@@ -76,11 +79,11 @@ def train_high_value(features: DataFrame, seed: int = SEED, num_trees: int = 200
         maxDepth=max_depth, maxBins=max_bins, impurity="gini", featureSubsetStrategy="2",
         bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=min_instances, seed=seed,
         cacheNodeIds=True, maxMemoryInMB=HISTOGRAM_MB)
+    counts = split.agg(F.count_if(~F.col("is_test")).alias("a"),
+                       F.count_if(F.col("is_test")).alias("b")).first()
     model = _forest_pipeline(scaling, "_hv_", forest).fit(train_rows)
     test = predict_high_value(model, split.where(F.col("is_test")))
     m = binary_metrics(test, HIGH_VALUE_LABEL, "high_value").first()
-    counts = split.agg(F.count_if(~F.col("is_test")).alias("a"),
-                       F.count_if(F.col("is_test")).alias("b")).first()
     split.unpersist()
     metrics = {"n_train": int(counts["a"]), "n_test": int(counts["b"]),
                "accuracy": m["accuracy"], "f1": m["f1"]}
@@ -105,7 +108,7 @@ def rider_split(features: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def train_rider(features: DataFrame, seed: int = SEED, num_trees: int = 200,
-                max_depth: int = MAX_DEPTH, max_bins: int = 256,
+                max_depth: int = MAX_DEPTH, max_bins: int = FOREST_BINS,
                 min_instances: int = 1) -> TrainResult:
     split = rider_split(features, seed).persist()
     train_rows = split.where(~F.col("is_test"))
@@ -116,11 +119,11 @@ def train_rider(features: DataFrame, seed: int = SEED, num_trees: int = 200,
         featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
         minInstancesPerNode=min_instances, seed=seed, cacheNodeIds=True,
         maxMemoryInMB=HISTOGRAM_MB)
+    counts = split.agg(F.count_if(~F.col("is_test")).alias("a"),
+                       F.count_if(F.col("is_test")).alias("b")).first()
     model = _forest_pipeline(scaling, "_rr_", forest).fit(train_rows)
     test = predict_rider(model, split.where(F.col("is_test")))
     m = regression_metrics(test, RIDER_LABEL, "predicted_rating").first()
-    counts = split.agg(F.count_if(~F.col("is_test")).alias("a"),
-                       F.count_if(F.col("is_test")).alias("b")).first()
     split.unpersist()
     metrics = {"n_train": int(counts["a"]), "n_test": int(counts["b"]),
                "mae": m["mae"], "r2": m["r2"]}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens.functions.expressions import sentiment_name
-from courierlens.ml.common import SEED, TrainResult, class1_probability
+from courierlens.ml.common import SEED, TrainResult, class1_probability, right_sized
 from courierlens.operators.metrics import binary_metrics
 from courierlens.operators.splits import seeded_split
 from courierlens.operators.text import MAX_TERMS, TOKEN_PATTERN, vocabulary
@@ -61,7 +61,8 @@ def train(labels: DataFrame, seed: int = SEED, max_terms: int = MAX_TERMS,
         maxIter=max_iter, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
         standardization=False, fitIntercept=True, family="binomial")
     pipeline = Pipeline(stages=[_tokenizer(), counter, weigh, unit, classifier])
-    model = pipeline.fit(train_rows.withColumn("_sent_label", F.col(LABEL).cast("double")))
+    fit_rows = right_sized(train_rows, n_train)
+    model = pipeline.fit(fit_rows.withColumn("_sent_label", F.col(LABEL).cast("double")))
     test = predict(model, split.where(F.col("is_test")))
     m = binary_metrics(test.withColumnRenamed("sentiment", "_truth")
                        .withColumnRenamed("predicted_sentiment", "_pred"), "_truth", "_pred").first()

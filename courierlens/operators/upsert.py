@@ -10,7 +10,9 @@ write never reads the files it replaces.
 Latest-wins is idempotent and order-free: merging the same rows again, or in any
 batching or order, gives the same table, so a replayed stream batch is harmless.
 Without a transactional table format this is copy-on-write per bucket; choose
-``buckets`` so a bucket stays a few hundred MB at the table's size.
+``buckets`` so a bucket stays a few hundred MB at the table's size. Writes are
+rebalanced on the partition column, so each bucket or date gets few files and
+AQE still splits one that holds most of the rows.
 """
 
 from __future__ import annotations
@@ -56,7 +58,8 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
         old = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
         merged = latest_version(old.unionByName(fresh), key, version)
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return merged
 
@@ -85,7 +88,8 @@ def insert_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[st
         seen = (existing.where(F.col(partition_name).isin(dates))
                 .select(*keys))
         fresh = fresh.join(seen, keys, "left_anti")
-    fresh.write.mode("append").partitionBy(partition_name).parquet(path)
+    fresh.hint("rebalance", partition_name).write.mode("append") \
+        .partitionBy(partition_name).parquet(path)
 
 
 def read_inserted(spark: SparkSession, path: str, partition_name: str = "event_date") -> DataFrame:

@@ -135,8 +135,8 @@ def _bucket_aggregates(merged: DataFrame, daily: bool) -> DataFrame:
 
 
 def _replace_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    (df.hint("rebalance", BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
 def orders_stream_upsert(spark: SparkSession, data_dir: str,
