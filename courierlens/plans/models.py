@@ -17,7 +17,7 @@ from courierlens.ml.common import load_model, metrics_frame, save_model
 from courierlens.operators import features as feat
 from courierlens.operators.dedupe import unique_requests, unique_users
 from courierlens.operators.preprocess import eta_input_checks, fit_scaling, rider_input_checks
-from courierlens.functions.expressions import first_failed_check
+from courierlens.functions.expressions import first_failed_check, traffic_level
 from courierlens.session import model_path, table_path
 from courierlens.sources.tables import Tables
 
@@ -251,3 +251,35 @@ def score_reviews(model, labels: DataFrame) -> DataFrame:
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(model_path(spark, data_dir, "sentiment"))
     return score_reviews(model, feat.sentiment_labels(Tables(spark, data_dir).feedback))
+
+
+# ------------------------------------------------------------ model diagnostics
+
+def eta_error_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the saved ETA model per traffic level.
+
+    Over the test orders of the ETA split: n, mean absolute error, bias (mean of
+    predicted minus actual) and root mean squared error per normalized traffic
+    level, to show where quotes miss.
+    """
+    model = load_model(model_path(spark, data_dir, "eta"))
+    t = Tables(spark, data_dir)
+    split = eta.eta_split(feat.eta_features(t.orders, t.riders, t.users))
+    scored = eta.predict(model, split.where(F.col("is_test")))
+    err = F.col("eta_minutes") - F.col(eta.LABEL)
+    return (scored.groupBy(traffic_level("traffic_level").alias("traffic_level"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"),
+                 F.avg(err).alias("bias"), F.sqrt(F.avg(err * err)).alias("rmse")))
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment of the saved model: size and mean profile of its users."""
+    model = load_model(model_path(spark, data_dir, "segments"))
+    t = Tables(spark, data_dir)
+    assigned = segments.assign(model, feat.user_features(t.users, t.orders))
+    return (assigned.groupBy("cluster")
+            .agg(F.count(F.lit(1)).alias("users"), F.avg("age").alias("avg_age"),
+                 F.avg("avg_monthly_spend").alias("avg_monthly_spend"),
+                 F.avg("loyalty_score").alias("avg_loyalty_score"),
+                 F.avg("order_count").alias("avg_order_count"),
+                 F.avg(F.col("high_value_flag").cast("double")).alias("high_value_share")))

@@ -176,3 +176,25 @@ def test_sentiment_solution_matches_newton_on_the_c1_objective(spark):
     lr = model.stages[-1]
     assert np.allclose(lr.coefficients.toArray(), w[:-1], atol=1e-4)
     assert lr.intercept == pytest.approx(w[-1], abs=1e-4)
+
+
+def test_eta_error_by_traffic_covers_the_test_orders(spark, small_dir, eta_run):
+    from courierlens.plans.models import eta_error_by_traffic
+    from courierlens.session import model_path
+    _, run = eta_run
+    save_model(run.model, model_path(spark, small_dir, "eta"))
+    rows = eta_error_by_traffic(spark, small_dir).collect()
+    n = run.metrics["n_test"]
+    assert sum(r["n"] for r in rows) == n
+    assert sum(r["mae"] * r["n"] for r in rows) / n == pytest.approx(run.metrics["mae"], rel=1e-9)
+    assert all(r["rmse"] >= r["mae"] - 1e-12 for r in rows)
+
+
+def test_segment_profile_counts_every_user(spark, small_dir, user_rows):
+    from courierlens.plans.models import segment_profile
+    from courierlens.session import model_path
+    run = segments.train_segments(user_rows)
+    save_model(run.model, model_path(spark, small_dir, "segments"))
+    rows = segment_profile(spark, small_dir).collect()
+    assert sum(r["users"] for r in rows) == user_rows.count()
+    assert all(0.0 <= r["high_value_share"] <= 1.0 for r in rows)
