@@ -65,20 +65,28 @@ def eta_stream_scores(spark: SparkSession, data_dir: str,
 
     Riders and users are static lookups joined to every micro-batch. Versions
     may arrive in any order and any number of times; the sink keeps one row per
-    (order_id, updated_at).
+    (order_id, updated_at). The lookups are read as they are when the stream
+    starts.
     """
     model = load_model(model_path(spark, data_dir, "eta"))
     checkpoint, sink = _paths(spark, data_dir, "eta_stream_scores", state_dir)
     t = Tables(spark, data_dir)
     versions = table_stream(spark, data_dir, "delivery_orders").where(
         F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
-    speed = t.riders.select(F.col("rider_id").alias("delivery_partner_id"), "avg_speed_kmph")
-    loyalty = unique_users(t.users, ["loyalty_score"])
-    features = (versions.join(speed, "delivery_partner_id", "left")
-                .join(loyalty, "user_id", "left"))
-    scored = score_orders(model, features, keys=("order_id", "updated_at"))
-    _insert_stream(scored, checkpoint,
-                   [(sink, ["order_id", "updated_at"], utc_date("updated_at"), None)])
+    # Static lookups are deduped once and kept for the life of the stream instead
+    # of being re-read and re-deduped by every micro-batch.
+    speed = (t.riders.select(F.col("rider_id").alias("delivery_partner_id"), "avg_speed_kmph")
+             .persist())
+    loyalty = unique_users(t.users, ["loyalty_score"]).persist()
+    try:
+        features = (versions.join(speed, "delivery_partner_id", "left")
+                    .join(loyalty, "user_id", "left"))
+        scored = score_orders(model, features, keys=("order_id", "updated_at"))
+        _insert_stream(scored, checkpoint,
+                       [(sink, ["order_id", "updated_at"], utc_date("updated_at"), None)])
+    finally:
+        speed.unpersist()
+        loyalty.unpersist()
     return read_inserted(spark, sink)
 
 
