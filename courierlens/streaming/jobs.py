@@ -16,7 +16,6 @@ another trigger they keep running. After a stop they resume from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from courierlens.ml import sentiment
 from courierlens.ml.common import load_model
 from courierlens.operators.dedupe import unique_users
 from courierlens.operators.upsert import (BUCKET, insert_absent, merge_latest, read_current,
-                                         read_inserted)
+                                         read_existing, read_inserted)
 from courierlens.plans.models import score_orders, score_requests
 from courierlens.session import model_path, stream_path
 from courierlens.sources.tables import Tables
@@ -163,52 +162,62 @@ def orders_stream_upsert(spark: SparkSession, data_dir: str,
     return read_current(spark, table)
 
 
+def _overview_from(agg: DataFrame) -> DataFrame:
+    return agg.agg(F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("total_orders"),
+                   F.try_divide(F.sum("minutes"), F.sum("delivered")).alias("avg_delivery_minutes"),
+                   F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
+def _daily_from(agg: DataFrame) -> DataFrame:
+    return (agg.groupBy("order_date")
+            .agg(F.sum("orders").cast("long").alias("orders"),
+                 F.sum("delivered").cast("long").alias("delivered"),
+                 F.try_divide(F.sum("minutes"), F.sum("delivered")).alias("avg_delivery_minutes"),
+                 F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+
+
 def _maintain_kpis(spark: SparkSession, data_dir: str, name: str, daily: bool,
                    state_dir: str | None) -> str:
+    """Run the order stream; after each batch rewrite the KPI table in the sink.
+
+    Returns the sink path. The KPI table is recomputed from the per-bucket
+    aggregates (one row per bucket, or per bucket and day), never from the
+    orders, so each batch costs the buckets it touched plus a small table.
+    """
     base = _base(spark, data_dir, name, state_dir)
-    table, aggregates = f"{base}/current_orders", f"{base}/bucket_aggregates"
+    table, aggregates, sink = (f"{base}/current_orders", f"{base}/bucket_aggregates",
+                               f"{base}/sink")
+    summarize = _daily_from if daily else _overview_from
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merged = merge_latest(spark, batch, table)
         _replace_buckets(_bucket_aggregates(merged, daily), aggregates)
+        summarize(spark.read.parquet(aggregates)).write.mode("overwrite").parquet(sink)
 
     query = (_order_stream(spark, data_dir).writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return aggregates
-
-
-def _read_aggregates(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return sink
 
 
 def kpi_overview_stream(spark: SparkSession, data_dir: str,
                         state_dir: str | None = None) -> DataFrame:
     """Order KPIs over the stream, each order counted once in its latest version."""
-    agg = _read_aggregates(spark, _maintain_kpis(spark, data_dir, "kpi_overview_stream", False,
-                                               state_dir))
-    if agg is None:
+    sink = _maintain_kpis(spark, data_dir, "kpi_overview_stream", False, state_dir)
+    found = read_existing(spark, sink)
+    if found is None:
         return spark.createDataFrame([(0, None, 0.0)], "total_orders long, "
                                      "avg_delivery_minutes double, revenue double")
-    return agg.agg(F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("total_orders"),
-                   F.try_divide(F.sum("minutes"), F.sum("delivered")).alias("avg_delivery_minutes"),
-                   F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    return found
 
 
 def order_kpis_daily_stream(spark: SparkSession, data_dir: str,
                             state_dir: str | None = None) -> DataFrame:
     """Daily order KPIs over the stream; late orders count on their placing day."""
-    agg = _read_aggregates(spark, _maintain_kpis(spark, data_dir, "order_kpis_daily_stream", True,
-                                               state_dir))
-    if agg is None:
+    sink = _maintain_kpis(spark, data_dir, "order_kpis_daily_stream", True, state_dir)
+    found = read_existing(spark, sink)
+    if found is None:
         return spark.createDataFrame([], "order_date date, orders long, delivered long, "
                                      "avg_delivery_minutes double, revenue double")
-    return (agg.groupBy("order_date")
-            .agg(F.sum("orders").cast("long").alias("orders"),
-                 F.sum("delivered").cast("long").alias("delivered"),
-                 F.try_divide(F.sum("minutes"), F.sum("delivered")).alias("avg_delivery_minutes"),
-                 F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+    return found
