@@ -22,15 +22,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def folder_stream(spark: SparkSession, folder: str, name: str,
-                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream all Parquet files landing in ``folder`` as rows of table ``name``."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
