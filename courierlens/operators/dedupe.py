@@ -9,8 +9,8 @@ job agrees on:
   copies, so projecting the wanted columns first and then taking distinct rows
   is exact and lets the scan read only those columns.
 
-Each dedupe is one shuffle on the key. Output stays hash-partitioned by the key,
-so a later aggregation or window on the same key adds no shuffle.
+Reviews and requests are deduped by one shuffle on the key and stay partitioned
+by it, so a later aggregation or window on the key adds no shuffle.
 """
 
 from __future__ import annotations
@@ -45,14 +45,26 @@ def current_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> D
     return latest_version(orders)
 
 
-def unique_by_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key`` for tables whose same-key rows are exact copies."""
+def unique_by_key(df: DataFrame, key: str, columns: Sequence[str] | None = None,
+                  colocate: bool = True) -> DataFrame:
+    """One row per ``key`` for tables whose same-key rows are exact copies.
+
+    With ``colocate`` the rows are first repartitioned by the key, so a later
+    aggregation or window on the key reuses that partitioning. Without it the
+    dedupe is a plain ``distinct()``: every shuffle is then Spark's own, which
+    AQE may split when the table is joined to a skewed side (it leaves explicit
+    repartitions alone).
+    """
     cols = list(dict.fromkeys([key, *(columns if columns is not None else df.columns)]))
-    return df.select(*cols).repartition(key).distinct()
+    projected = df.select(*cols)
+    return projected.repartition(key).distinct() if colocate else projected.distinct()
 
 
 def unique_users(users: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return unique_by_key(users, "user_id", columns)
+    """One row per user. Users are the lookup side of joins with orders, where one
+    customer can hold a large share of rows, so the dedupe leaves the join's
+    shuffle to Spark and AQE can split that customer's partition."""
+    return unique_by_key(users, "user_id", columns, colocate=False)
 
 
 def unique_reviews(feedback: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
