@@ -49,26 +49,28 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             ).alias("target")))
 
 
-def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
+                seed: int = 0) -> DataFrame:
     """``doc_id, source, size, source_size, target, taken``, one row per document.
 
-    ``documents`` has ``doc_id``, ``source`` and ``text``, and may have ``weight``:
-    a document of weight 2 comes as early as the best of two chances; null or a
-    weight that isn't positive counts as 1. ``taken`` is how many words the mix
+    ``documents`` has ``doc_id``, ``source`` and ``text``. ``weights`` has at most one
+    ``weight`` per ``doc_id``: a document of weight 2 comes as early as the best of two
+    chances; without a weight, or with one that isn't positive, it counts as 1. ``taken`` is how many words the mix
     takes, repeats counted: whole epochs, then one more time if the document lies
     in the prefix; the document that crosses the target gives only the words up to
     it. Documents without words take nothing. A null source is a source. The order
     depends only on ``seed`` and the rows, so reruns agree; rows that are equal in
     all columns may swap places.
     """
-    weight = F.lit(1.0)
-    if "weight" in documents.columns:
-        given = F.col("weight").cast("double")
-        weight = F.when(given > 0, given).otherwise(1.0)
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    if weights is None:
+        sized = sized.withColumn("weight", F.lit(1.0))
+    else:
+        sized = sized.join(weights.select("doc_id", "weight"), "doc_id", "left")
+    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double")).otherwise(1.0)
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    keyed = cut_lineage(documents.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
-        (-F.log(chance) / weight).alias("key"))
+    keyed = cut_lineage(sized.select(
+        "doc_id", "source", "size", (-F.log(chance) / weight).alias("key"))
         .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)))
 
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))

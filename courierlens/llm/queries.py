@@ -43,18 +43,17 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_dedup.link_vectors(_read(spark, data_dir, "embeddings"))
 
 
-def quality_weights(spark: SparkSession, data_dir: str, documents: DataFrame) -> DataFrame:
-    """``documents`` with a sampling weight: lower where they are labelled as poor."""
-    poor = (_read(spark, data_dir, "labels").where("quality = 0").select("doc_id").distinct()
+def quality_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower sampling weights of the documents that are labelled as poor."""
+    return (_read(spark, data_dir, "labels").where("quality = 0").select("doc_id").distinct()
             .withColumn("weight", F.lit(LOW_QUALITY_WEIGHT)))
-    return documents.select("doc_id", "source", "text").join(poor, "doc_id", "left")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
-    documents = _read(spark, data_dir, "documents")
-    return mixing.mix_sources(quality_weights(spark, data_dir, documents)).select(
-        "doc_id", "size", "source_size", "target", "taken", "source")
+    mixed = mixing.mix_sources(_read(spark, data_dir, "documents"),
+                               quality_weights(spark, data_dir))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,10 @@ def test_mix_meets_the_targets(spark):
              (5003, "none", None, -1.0, 0), (5004, "b", "word\x0b\t" * 2000, 1.0, 0)]
     table = spark.createDataFrame(
         rows, "doc_id long, source string, text string, weight double, taken int")
-    found = mix_sources(table).collect()
-    assert sorted(found) == sorted(mix_sources(table.repartition(5)).collect())
+    found = mix_sources(table, table.select("doc_id", "weight")).collect()
+    again = mix_sources(table.repartition(5), table.select("doc_id", "weight")).collect()
+    key = (lambda row: row.doc_id)
+    assert sorted(found, key=key) == sorted(again, key=key)
     assert len(found) == len(rows)
     sizes, taken = defaultdict(int), defaultdict(int)
     for key, source, text, *_ in rows:
@@ -65,7 +67,7 @@ def test_heavier_documents_come_more_often(spark):
             for number in range(4000) for source in ("a" if number % 4 < 2 else "b",)]
     table = spark.createDataFrame(rows, "doc_id long, source string, text string, weight double")
     taken = [0, 0]
-    for row in mix_sources(table).where("source = 'a'").collect():
+    for row in mix_sources(table, table).where("source = 'a'").collect():
         taken[row.doc_id % 2] += row.taken
     assert taken[1] > 1.15 * taken[0]
 
