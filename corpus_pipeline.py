@@ -44,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    mixed = mixing.mix_sources(queries.quality_weights(spark, sf_dir, docs))
+    mixed = mixing.mix_sources(docs, queries.quality_weights(spark, sf_dir))
     return mixing.take_words(docs, mixed)
 
 
