@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courierlens.llm.text import add_results, split_words
+from courierlens.llm.text import add_results, split_words, text_slices
 
-TRAIN_ROWS = 10_000  # most labelled documents that the classifier is fitted on
+TRAIN_ROWS = 6_000  # most labelled documents that the classifier is fitted on
 WORD_SLOTS = 1 << 18
 PREFIX_SLOTS = 1 << 16
 PREFIX_BYTES = 6
@@ -95,16 +95,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(best @ self.weights + self.bias - self.thresholds[languages])))
 
 
-def _embed(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
+def _embed(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Log ratio of the shares of toxic and clean documents in ``used`` with each slot.
 
-    Slots with few documents are drawn towards zero.
+    ``rows`` and ``slots`` hold each pair once. Slots with few documents are drawn
+    towards zero.
     """
-    size, table = WORD_SLOTS + PREFIX_SLOTS, []
-    pairs = np.unique((rows[:, None] * size + slots)[used[rows]])
-    for label in (1, 0):
-        own = pairs[toxic[pairs // size] == label] % size
-        table.append(np.bincount(own, minlength=size))
+    table = [np.bincount(slots[(used & (toxic == label))[rows]],
+                         minlength=WORD_SLOTS + PREFIX_SLOTS) for label in (1, 0)]
     share = [(n + 0.5) / (np.sum(used & (toxic == label)) + 1.0)
              for n, label in zip(table, (1, 0), strict=True)]
     seen = table[0] + table[1]
@@ -118,7 +116,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     documents only, so that rare words don't give its own label away.
     """
     generator = np.random.default_rng(seed)
-    rows, slots, hashes = _slots(texts)
+    parts, first = [], 0
+    for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        own_rows, *others = _slots(part.column("text"))
+        parts.append((own_rows + first, *others))
+        first += part.num_rows
+    empty = np.zeros(0, int), np.zeros((0, 2), np.int32), np.zeros(0, np.uint64)
+    rows, slots, hashes = (np.concatenate(column) for column in zip(empty, *parts, strict=True))
     count, toxic = len(texts), np.asarray(toxic, np.int64)
     start = [generator.normal(0.3, 0.2, (width, 2, FILTERS)).astype(np.float32)
              for width in WIDTHS]
@@ -131,11 +135,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         share = (toxic.sum() + 0.5) / (count + 1)
         model.bias = float(np.log(share / (1 - share)))
         return model
+    pairs = np.unique(rows[:, None] * (WORD_SLOTS + PREFIX_SLOTS) + slots)
+    pairs = np.divmod(pairs, WORD_SLOTS + PREFIX_SLOTS)
     folds = generator.permutation(count) % FOLDS
     values = np.zeros(slots.shape, np.float32)
     for fold in range(FOLDS):
         own = folds[rows] == fold
-        values[own] = _embed(slots, rows, toxic, folds != fold)[slots[own]]
+        values[own] = _embed(*pairs, toxic, folds != fold)[slots[own]]
 
     bounds = np.searchsorted(rows, np.arange(count + 1))
     parameters = [*model.filters, *model.biases, model.weights, np.zeros(1, np.float32)]
@@ -182,7 +188,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         weight = min(1.0, toxic[own].sum() / 30)
         best = _threshold(logits[own], toxic[own]) if weight else 0.0
         model.thresholds[number] = weight * best + (1 - weight) * overall
-    model.embeddings = _embed(slots, rows, toxic, np.ones(count, bool))
+    model.embeddings = _embed(*pairs, toxic, np.ones(count, bool))
     return model
 
 
