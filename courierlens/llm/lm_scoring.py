@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from courierlens.llm.components import cut_lineage
 from courierlens.llm.text import split_words, text_slices, utf8_bytes
 
-ORDER = 6
+ORDER = 5
 SMOOTHING = 0.1
 # A context with its next byte is kept in the trie if it occurs so often, and makes up
 # this share of all bytes. So a trie has at most 1 / TRIE_SHARE entries of each length
 # at any corpus size, and it can be sent to every task. What is rarer counts towards
 # the escape from its context, and is predicted from shorter ones.
 LEAST_COUNT = 2
+DISCOUNT = 0.5  # taken from the count of each known next byte and given to the escape
 TRIE_SHARE = 2e-7
 # Words of at least this share of all tokens are looked up in the task, at most
 # 1 / WORD_SHARE of them; all others are joined.
@@ -149,9 +150,10 @@ class ByteTrie:
             at, seen = _find(self.edges[order], edge)
             here, node = open_[known], node[known]
             kinds = self.kinds[order][node] - out_kinds[here]
-            total = self.totals[order][node] - out[here] + kinds
+            total = self.totals[order][node] - out[here]
             hit = seen[known]
-            chance = np.where(hit, self.counts[order][at[known]], kinds + self.rare[order][node])
+            chance = np.where(hit, self.counts[order][at[known]] - DISCOUNT,
+                              kinds * DISCOUNT + self.rare[order][node])
             possible = total > 0
             result[here[possible]] += np.log10(
                 np.maximum(chance[possible], 1e-3) / total[possible])
@@ -234,9 +236,10 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             .withColumn("key", F.expr("key & (shiftleft(1L, 8 * (length + 1)) - 1)"))
             .groupBy("length", "key").agg(F.sum("n").alias("n"))
             .where((F.col("length") == 0)
-                   | (F.col("n") >= max(LEAST_COUNT, grams * TRIE_SHARE))).toPandas())
-    trie = ByteTrie.build(kept.length.to_numpy(np.int64), kept.key.to_numpy(np.int64),
-                          kept.n.to_numpy(np.int64), texts)
+                   | (F.col("n") >= max(LEAST_COUNT, grams * TRIE_SHARE)))
+            .select(F.col("length").cast("byte").alias("length"), "key", "n").toArrow())
+    trie = ByteTrie.build(*(kept[name].to_numpy() for name in ("length", "key", "n")), texts)
+    del kept
     model = spark.sparkContext.broadcast(
         (trie, frequent.key.to_numpy(np.int64), np.log10(gain(frequent.n.to_numpy(float)))))
 
