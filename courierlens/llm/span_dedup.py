@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courierlens.llm.components import cut_lineage
 from courierlens.llm.text import range_hashes, running_sums, split_words, text_slices, utf8_bytes
 
 SPAN_WORDS = 20
@@ -99,7 +100,9 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     spans = texts.where("doc_id is not null").mapInArrow(
         _spans, f"doc_id {kind}, span long, sentence int, sentences int")
-    repeated = (spans.groupBy("span")
+    # Written first, so that Spark can split the join where one span is very common.
+    repeated = cut_lineage(
+        spans.groupBy("span")
                 .agg(F.count("*").alias("times"),
                      F.min(F.struct("doc_id", "sentence")).alias("first"))
                 .where("times > 1").select("span", "first"))
