@@ -22,9 +22,11 @@ from courierlens.llm.text import add_results, split_words, text_slices
 TRAIN_ROWS = 6_000  # most labelled documents that the classifier is fitted on
 WORD_SLOTS = 1 << 18
 PREFIX_SLOTS = 1 << 16
+SLOTS = WORD_SLOTS + PREFIX_SLOTS
 PREFIX_BYTES = 6
 WIDTHS = (1, 2, 3)
 FILTERS = 8
+FIT_BYTES = 250_000  # text that is turned into words at once while fitting
 FOLDS = 5
 EPOCHS = 12
 
@@ -102,7 +104,7 @@ def _embed(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray, used: np.ndar
     towards zero.
     """
     table = [np.bincount(slots[(used & (toxic == label))[rows]],
-                         minlength=WORD_SLOTS + PREFIX_SLOTS) for label in (1, 0)]
+                         minlength=SLOTS) for label in (1, 0)]
     share = [(n + 0.5) / (np.sum(used & (toxic == label)) + 1.0)
              for n, label in zip(table, (1, 0), strict=True)]
     seen = table[0] + table[1]
@@ -117,17 +119,22 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     """
     generator = np.random.default_rng(seed)
     parts, first = [], 0
-    for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
-        own_rows, *others = _slots(part.column("text"))
-        parts.append((own_rows + first, *others))
+    for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], limit=FIT_BYTES):
+        own_rows, own_slots, hashes = _slots(part.column("text"))
+        pairs = np.divmod(np.unique(own_rows[:, None] * SLOTS + own_slots), SLOTS)
+        parts.append(((own_rows + first).astype(np.int32), own_slots,
+                      (pairs[0] + first).astype(np.int32), pairs[1].astype(np.int32),
+                      _languages(own_rows, hashes, part.num_rows)))
         first += part.num_rows
-    empty = np.zeros(0, int), np.zeros((0, 2), np.int32), np.zeros(0, np.uint64)
-    rows, slots, hashes = (np.concatenate(column) for column in zip(empty, *parts, strict=True))
+    none = np.zeros(0, np.int32)
+    rows, slots, *pairs, languages = (np.concatenate(column) for column in zip(
+        (none, np.zeros((0, 2), np.int32), none, none, none), *parts, strict=True))
+    del parts
     count, toxic = len(texts), np.asarray(toxic, np.int64)
     start = [generator.normal(0.3, 0.2, (width, 2, FILTERS)).astype(np.float32)
              for width in WIDTHS]
     model = ToxicityModel(
-        np.zeros(WORD_SLOTS + PREFIX_SLOTS, np.float32), start,
+        np.zeros(SLOTS, np.float32), start,
         [np.zeros(FILTERS, np.float32) for _ in WIDTHS],
         np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), 0.0,
         np.zeros(len(FUNCTION_WORDS) + 1))
@@ -135,8 +142,6 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         share = (toxic.sum() + 0.5) / (count + 1)
         model.bias = float(np.log(share / (1 - share)))
         return model
-    pairs = np.unique(rows[:, None] * (WORD_SLOTS + PREFIX_SLOTS) + slots)
-    pairs = np.divmod(pairs, WORD_SLOTS + PREFIX_SLOTS)
     folds = generator.permutation(count) % FOLDS
     values = np.zeros(slots.shape, np.float32)
     for fold in range(FOLDS):
@@ -181,7 +186,6 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     logits = np.concatenate([
         model.pooled(values[bounds[i]:bounds[i + 1]], np.zeros(bounds[i + 1] - bounds[i], int),
                      1)[0] @ model.weights for i in range(count)]) + model.bias
-    languages = _languages(rows, hashes, count)
     overall = _threshold(logits, toxic)
     for number in range(len(model.thresholds)):
         own = languages == number
