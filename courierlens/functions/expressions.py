@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # The traffic levels a model knows, in alphabetical order (one-hot slot order).
 TRAFFIC_LEVELS = ("high", "low", "moderate")
 UNKNOWN_TRAFFIC = "unknown"
+WHITE_SPACE = " \t\n\x0b\x0c\r\xa0"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -22,15 +23,20 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """The text without white space of any kind at either end."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
+
+
 def traffic_level(c: str | Column = "traffic_level") -> Column:
     """Trimmed, lower-cased traffic level; anything not known becomes 'unknown'."""
-    norm = F.lower(F.trim(col(c)))
+    norm = F.lower(trimmed(c))
     return F.when(norm.isin(*TRAFFIC_LEVELS), norm).otherwise(F.lit(UNKNOWN_TRAFFIC))
 
 
 def traffic_indicator(level: str, c: str | Column = "traffic_level") -> Column:
     """1.0 when the normalized traffic level equals ``level``, else 0.0."""
-    return F.when(F.lower(F.trim(col(c))) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.when(F.lower(trimmed(c)) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
 def is_positive_rating(c: str | Column = "rating") -> Column:

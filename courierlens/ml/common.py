@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlens.operators.preprocess import sql_number
+from courierlens.session import path_exists
 
 __all__ = ["SEED", "ModelMissing", "TrainResult", "class1_probability", "load_model",
            "metrics_frame", "right_sized", "save_model", "sql_number"]
@@ -40,10 +41,10 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:  # Spark raises several kinds for a missing path
-        raise ModelMissing(f"no saved model at {path}") from exc
+    """The model at ``path``; a damaged one raises its own error, not ModelMissing."""
+    if not path_exists(SparkSession.active(), path):
+        raise ModelMissing(f"no saved model at {path}")
+    return PipelineModel.load(path)
 
 
 def class1_probability(probability: str = "probability") -> Column:

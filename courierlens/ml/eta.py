@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courierlens.functions.expressions import TRAFFIC_LEVELS
+from courierlens.functions.expressions import TRAFFIC_LEVELS, WHITE_SPACE
 from courierlens.ml.common import SEED, TrainResult, right_sized, sql_number
 from courierlens.operators.metrics import regression_metrics
 from courierlens.operators.preprocess import Scaling, fit_scaling
@@ -43,7 +43,8 @@ def eta_split(features: DataFrame, seed: int = SEED) -> DataFrame:
 def _prep_statement(scaling: Scaling) -> str:
     z = [f"{scaling.z_sql(f'CAST(`{c}` AS DOUBLE)', i)} AS `_z_{c}`"
          for i, c in enumerate(scaling.columns)]
-    traffic = [f"CASE WHEN lower(trim(traffic_level)) = '{t}' THEN 1.0D ELSE 0.0D END "
+    spaces = "".join(f"\\u{ord(char):04x}" for char in WHITE_SPACE)
+    traffic = [f"CASE WHEN lower(btrim(traffic_level, '{spaces}')) = '{t}' THEN 1.0D ELSE 0.0D END "
                f"AS `_traffic_{t}`" for t in TRAFFIC_LEVELS]
     return "SELECT *, " + ", ".join(z + traffic) + " FROM __THIS__"
 

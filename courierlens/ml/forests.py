@@ -10,6 +10,8 @@ model size, since unbounded trees grow with the data.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -36,7 +38,10 @@ MAX_DEPTH = 30  # the deepest tree Spark grows
 HISTOGRAM_MB = 1024
 # Candidate thresholds per feature. Deep trees aggregate one histogram per node
 # and feature each pass, so the bin count sets the cost of every pass.
-FOREST_BINS = 64
+FOREST_BINS = 256
+# The classifier's trees grow with its training rows, about 55 nodes for each, and are
+# held by the driver and by every scoring task. So it is fitted on at most so many.
+MOST_TRAINING_USERS = 1_000_000
 
 
 def _scaling_stage(scaling: Scaling, prefix: str) -> SQLTransformer:
@@ -68,10 +73,19 @@ def high_value_split(features: DataFrame, seed: int = SEED) -> DataFrame:
 
 def train_high_value(features: DataFrame, seed: int = SEED, num_trees: int = 200,
                      max_depth: int = MAX_DEPTH, max_bins: int = FOREST_BINS,
-                     min_instances: int = 1) -> TrainResult:
+                     min_instances: int = 1,
+                     max_rows: int = MOST_TRAINING_USERS) -> TrainResult:
+    """Fit on the training users, or on ``max_rows`` of them chosen by seeded hash."""
     split = high_value_split(features, seed).persist()
     train_rows = split.where(~F.col("is_test")).withColumn(
         "_hv_label", F.col(HIGH_VALUE_LABEL).cast("double"))
+    counts = split.agg(F.count_if(~F.col("is_test")).alias("a"),
+                       F.count_if(F.col("is_test")).alias("b")).first()
+    n_train = min(int(counts["a"]), max_rows)
+    if n_train < counts["a"]:
+        chosen = seeded_split(train_rows.drop("is_test"), "user_id", seed=seed,
+                              test_fraction=Fraction(n_train, int(counts["a"])))
+        train_rows = chosen.where("is_test")
     scaling = fit_scaling(train_rows, HIGH_VALUE_FEATURES)
     forest = RandomForestClassifier(
         featuresCol="_hv_features", labelCol="_hv_label", predictionCol="_hv_prediction",
@@ -79,13 +93,11 @@ def train_high_value(features: DataFrame, seed: int = SEED, num_trees: int = 200
         maxDepth=max_depth, maxBins=max_bins, impurity="gini", featureSubsetStrategy="2",
         bootstrap=True, subsamplingRate=1.0, minInstancesPerNode=min_instances, seed=seed,
         cacheNodeIds=True, maxMemoryInMB=HISTOGRAM_MB)
-    counts = split.agg(F.count_if(~F.col("is_test")).alias("a"),
-                       F.count_if(F.col("is_test")).alias("b")).first()
     model = _forest_pipeline(scaling, "_hv_", forest).fit(train_rows)
     test = predict_high_value(model, split.where(F.col("is_test")))
     m = binary_metrics(test, HIGH_VALUE_LABEL, "high_value").first()
     split.unpersist()
-    metrics = {"n_train": int(counts["a"]), "n_test": int(counts["b"]),
+    metrics = {"n_train": n_train, "n_test": int(counts["b"]),
                "accuracy": m["accuracy"], "f1": m["f1"]}
     return TrainResult(model, metrics, test)
 

@@ -73,7 +73,3 @@ def unique_reviews(feedback: DataFrame, columns: Sequence[str] | None = None) ->
 
 def unique_requests(requests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return unique_by_key(requests, "request_id", columns)
-
-
-def unique_riders(riders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return unique_by_key(riders, "rider_id", columns)

@@ -173,7 +173,7 @@ def split_column(thresholds: dict, key: str, stratum: Column | None,
 
 
 def seeded_split(df: DataFrame, key: str, label: str | None = None,
-                 test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+                 test_fraction: float | Fraction = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``is_test`` to ``df``: exactly ceil(fraction * n) test rows.
 
     With ``label`` the split is stratified: each label gets floor or ceil of its

@@ -1,7 +1,7 @@
 """Latest-version merge of order rows into a current-orders table.
 
-The current table is Parquet partitioned by a hash bucket of ``order_id``. A
-merge rewrites only the buckets its rows touch: it reads those buckets, keeps
+The current table is Parquet partitioned by ranges of ``order_id``. Ids grow with
+time, so a batch of recent orders touches few ranges. A merge rewrites only the buckets its rows touch: it reads those buckets, keeps
 per order the version with the greatest ``updated_at`` across old and new rows,
 and replaces them with dynamic partition overwrite. The merged rows are
 checkpointed into ``spark.checkpoint.dir`` first, which cuts the lineage so the
@@ -10,37 +10,44 @@ write never reads the files it replaces.
 Latest-wins is idempotent and order-free: merging the same rows again, or in any
 batching or order, gives the same table, so a replayed stream batch is harmless.
 Without a transactional table format this is copy-on-write per bucket; choose
-``buckets`` so a bucket stays a few hundred MB at the table's size. Writes are
+``width`` so a bucket stays a few hundred MB at the table's size. Writes are
 rebalanced on the partition column, so each bucket or date gets few files and
 AQE still splits one that holds most of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+
 from courierlens.operators.dedupe import latest_version
+from courierlens.session import path_exists
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+BUCKET_WIDTH = 1_000_000  # consecutive order ids in a bucket
+
+
+def bucket_of(key: str, width: int) -> Column:
+    return F.floor(F.col(key) / width).cast("int")
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path`` under its schema, or None if there is no such path.
+
+    A table that was written without rows has no files, and reads as empty.
+    """
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _with(schema: StructType, name: str, kind) -> StructType:
+    return StructType([*schema.fields, StructField(name, kind)])
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
                  key: str = "order_id", version: str = "updated_at",
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 width: int = BUCKET_WIDTH) -> DataFrame:
     """Merge ``updates`` into the table at ``path``; return the merged touched buckets.
 
     The returned frame (checkpointed, with the ``_bucket`` column) holds the new
@@ -49,13 +56,13 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
     """
     columns = updates.columns
     fresh = latest_version(updates.where(F.col(key).isNotNull()), key, version)
-    fresh = fresh.withColumn(BUCKET, bucket_of(key, buckets))
-    existing = read_existing(spark, path)
+    fresh = fresh.withColumn(BUCKET, bucket_of(key, width))
+    existing = read_existing(spark, path, _with(updates.schema, BUCKET, IntegerType()))
     if existing is None:
         merged = fresh
     else:
-        touched = fresh.select(BUCKET).distinct()  # at most ``buckets`` rows
-        old = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
+        touched = fresh.select(BUCKET).distinct()
+        old = existing.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
         merged = latest_version(old.unionByName(fresh), key, version)
     merged = merged.checkpoint(eager=True)
     (merged.hint("rebalance", BUCKET)
@@ -64,9 +71,10 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
     return merged
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current table without its bucket column; empty if nothing was merged yet."""
+    found = read_existing(spark, path, _with(schema, BUCKET, IntegerType()))
+    return spark.createDataFrame([], schema) if found is None else found.drop(BUCKET)
 
 
 def insert_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
@@ -82,7 +90,7 @@ def insert_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[st
     few, so they are collected and used as a partition filter.
     """
     fresh = rows.dropDuplicates(keys).withColumn(partition_name, partition)
-    existing = read_existing(spark, path)
+    existing = read_existing(spark, path, fresh.schema)
     if existing is not None:
         dates = [r[0] for r in fresh.select(partition_name).distinct().collect()]
         seen = (existing.where(F.col(partition_name).isin(dates))
@@ -92,5 +100,8 @@ def insert_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[st
         .partitionBy(partition_name).parquet(path)
 
 
-def read_inserted(spark: SparkSession, path: str, partition_name: str = "event_date") -> DataFrame:
-    return spark.read.parquet(path).drop(partition_name)
+def read_inserted(spark: SparkSession, path: str, schema: StructType,
+                  partition_name: str = "event_date") -> DataFrame:
+    """The inserted rows; empty if there were none yet."""
+    found = read_existing(spark, path, _with(schema, partition_name, DateType()))
+    return spark.createDataFrame([], schema) if found is None else found.drop(partition_name)

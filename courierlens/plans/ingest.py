@@ -14,17 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlens.operators.upsert import merge_latest, read_current, read_existing
+from courierlens.functions.expressions import utc_date
+from courierlens.operators.upsert import (insert_absent, merge_latest, read_current,
+                                         read_inserted)
 from courierlens.session import table_path
 from courierlens.sources.schemas import KEYS, TABLES
-from courierlens.sources.tables import check_schema, read_csv_table, table_location
+from courierlens.sources.tables import check_files, read_csv_table, table_location
 
 
 def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Raw rows of table ``name`` from Parquet or CSV files, schema checked."""
+    """Raw rows of table ``name`` from Parquet or CSV files, every file's schema checked."""
     if fmt == "csv":
         return read_csv_table(spark, path, name)
-    check_schema(spark.read.parquet(path).schema, name)
+    check_files(spark, path, name)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
@@ -62,55 +64,52 @@ def ingest_history(spark: SparkSession, source: str, out: str, quarantine: str,
     """Append new distinct order versions of ``source`` to the history table.
 
     Rows equal in (order_id, updated_at) are copies, so a version already in the
-    history is recognized by those two columns alone (read from the history's
-    column chunks only).
+    history is recognized by those two columns alone. The history is partitioned by
+    the UTC date of ``updated_at``, and only the dates in ``source`` are read.
     """
     raw = read_raw(spark, source, "delivery_orders", fmt)
     good, bad = split_usable(raw, ["order_id", "placed_at", "updated_at"])
     bad.write.mode("overwrite").parquet(quarantine)
     columns = TABLES["delivery_orders"].fieldNames()
-    fresh = good.repartition("order_id", "updated_at").distinct()
-    history = read_existing(spark, out)
-    if history is not None:
-        seen = history.select("order_id", "updated_at")
-        fresh = fresh.join(seen, ["order_id", "updated_at"], "left_anti")
-    fresh.select(*columns).write.mode("append").parquet(out)
-    return spark.read.schema(TABLES["delivery_orders"]).parquet(out)
+    insert_absent(spark, good.select(*columns), out, ["order_id", "updated_at"],
+                  utc_date("updated_at"), "updated_date")
+    return read_inserted(spark, out, TABLES["delivery_orders"], "updated_date")
 
 
 # ------------------------------------------------------------ jobs
 
-def _snapshot(spark: SparkSession, data_dir: str, name: str, table: str) -> DataFrame:
-    return ingest_snapshot(spark, table_location(data_dir, name), name,
+def _snapshot(spark: SparkSession, data_dir: str, name: str, table: str,
+              fmt: str) -> DataFrame:
+    return ingest_snapshot(spark, table_location(data_dir, name, fmt), name,
                            table_path(spark, data_dir, table),
-                           table_path(spark, data_dir, f"{table}_quarantine"))
+                           table_path(spark, data_dir, f"{table}_quarantine"), fmt)
 
 
-def users_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Customers table: one row per user_id, values as stored."""
-    return _snapshot(spark, data_dir, "app_users", "users")
+    return _snapshot(spark, data_dir, "app_users", "users", fmt)
 
 
-def riders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def riders_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Riders table: one row per rider_id."""
-    return _snapshot(spark, data_dir, "riders", "riders")
+    return _snapshot(spark, data_dir, "riders", "riders", fmt)
 
 
-def products_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Product catalogue: one row per product_id."""
-    return _snapshot(spark, data_dir, "products", "products")
+    return _snapshot(spark, data_dir, "products", "products", fmt)
 
 
-def feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Reviews table: one row per feedback_id, text kept byte for byte."""
-    return _snapshot(spark, data_dir, "feedback", "reviews")
+    return _snapshot(spark, data_dir, "feedback", "reviews", fmt)
 
 
-def orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Order history: every distinct usable order version, appended once."""
-    return ingest_history(spark, table_location(data_dir, "delivery_orders"),
+    return ingest_history(spark, table_location(data_dir, "delivery_orders", fmt),
                           table_path(spark, data_dir, "order_history"),
-                          table_path(spark, data_dir, "order_quarantine"))
+                          table_path(spark, data_dir, "order_quarantine"), fmt)
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +118,4 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, table_location(data_dir, "delivery_orders"), "delivery_orders")
     usable = raw.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
     merge_latest(spark, usable, path)
-    return read_current(spark, path)
+    return read_current(spark, path, TABLES["delivery_orders"])

@@ -59,6 +59,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """Folder for the models, tables and stream state derived from ``data_dir``."""
     absolute = os.path.abspath(data_dir) if "://" not in data_dir else data_dir

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.sources.schemas import TABLES
@@ -24,16 +26,27 @@ def check_schema(found, name: str) -> None:
         raise SchemaMismatch(f"{name}: expected {want}, found {got}")
 
 
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Fail unless every Parquet file under ``path`` has exactly the declared schema.
+
+    Only footers are read, a few files at a time.
+    """
+    files = spark.read.schema(TABLES[name]).parquet(path).inputFiles()
+    with ThreadPoolExecutor(8) as pool:
+        for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            check_schema(schema, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                validate: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the declared schema.
 
-    With ``validate`` the file's own footer schema is compared first (a
-    metadata read, no data scan) and a mismatch raises ``SchemaMismatch``.
+    With ``validate`` the schema in every file's footer is compared first (no
+    data scan) and a mismatch raises ``SchemaMismatch``.
     """
     path = table_location(data_dir, name)
     if validate:
-        check_schema(spark.read.parquet(path).schema, name)
+        check_files(spark, path, name)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
@@ -49,6 +62,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             .option("multiLine", True)
             .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("enforceSchema", False)  # the header must name the columns in order
             .csv(path))
 
 

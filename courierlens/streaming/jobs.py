@@ -10,6 +10,7 @@ checkpoint under the data folder's workspace and writes exactly once:
   latest version (idempotent), recompute per-bucket aggregates for the buckets
   the batch touched, and rebuild the small KPI tables from those aggregates.
 
+``files_per_trigger`` bounds the input files of a batch when a backlog has built up.
 Run as ``availableNow`` jobs they process what has arrived and stop; started with
 another trigger they keep running. After a stop they resume from the checkpoint.
 """
@@ -27,6 +28,7 @@ from courierlens.operators.upsert import (BUCKET, insert_absent, merge_latest, r
                                          read_existing, read_inserted)
 from courierlens.plans.models import score_orders, score_requests
 from courierlens.session import model_path, stream_path
+from courierlens.sources.schemas import TABLES
 from courierlens.sources.tables import Tables
 from courierlens.streaming.sources import run_to_end, table_stream
 
@@ -59,7 +61,8 @@ def _insert_stream(scored: DataFrame, checkpoint: str, targets) -> None:
 
 
 def eta_stream_scores(spark: SparkSession, data_dir: str,
-                      state_dir: str | None = None) -> DataFrame:
+                      state_dir: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Score each arriving order version once with the saved ETA model.
 
     Riders and users are static lookups joined to every micro-batch. Versions
@@ -70,7 +73,7 @@ def eta_stream_scores(spark: SparkSession, data_dir: str,
     model = load_model(model_path(spark, data_dir, "eta"))
     checkpoint, sink = _paths(spark, data_dir, "eta_stream_scores", state_dir)
     t = Tables(spark, data_dir)
-    versions = table_stream(spark, data_dir, "delivery_orders").where(
+    versions = table_stream(spark, data_dir, "delivery_orders", files_per_trigger).where(
         F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
     # Static lookups are deduped once and kept for the life of the stream instead
     # of being re-read and re-deduped by every micro-batch.
@@ -86,15 +89,16 @@ def eta_stream_scores(spark: SparkSession, data_dir: str,
     finally:
         speed.unpersist()
         loyalty.unpersist()
-    return read_inserted(spark, sink)
+    return read_inserted(spark, sink, scored.schema)
 
 
 def sentiment_stream_scores(spark: SparkSession, data_dir: str,
-                            state_dir: str | None = None) -> DataFrame:
+                            state_dir: str | None = None,
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Score each arriving review once with the saved sentiment model."""
     model = load_model(model_path(spark, data_dir, "sentiment"))
     checkpoint, sink = _paths(spark, data_dir, "sentiment_stream_scores", state_dir)
-    reviews = (table_stream(spark, data_dir, "feedback")
+    reviews = (table_stream(spark, data_dir, "feedback", files_per_trigger)
                .where(F.col("feedback_id").isNotNull())
                .select("feedback_id", "submitted_at",
                        F.coalesce(F.col("review"), F.lit("")).alias("review")))
@@ -103,11 +107,12 @@ def sentiment_stream_scores(spark: SparkSession, data_dir: str,
         "sentiment_name", "submitted_at")
     _insert_stream(scored, checkpoint,
                    [(sink, ["feedback_id"], utc_date("submitted_at"), None)])
-    return read_inserted(spark, sink).drop("submitted_at")
+    return read_inserted(spark, sink, scored.schema).drop("submitted_at")
 
 
 def eta_quote_stream(spark: SparkSession, data_dir: str,
-                     state_dir: str | None = None) -> DataFrame:
+                     state_dir: str | None = None,
+                     files_per_trigger: int | None = None) -> DataFrame:
     """Validate and score arriving quote requests; invalid ones also go to quarantine.
 
     A request is written once, however late or often it arrives.
@@ -115,20 +120,21 @@ def eta_quote_stream(spark: SparkSession, data_dir: str,
     model = load_model(model_path(spark, data_dir, "eta"))
     checkpoint, sink = _paths(spark, data_dir, "eta_quote_stream", state_dir)
     quarantine = f"{_base(spark, data_dir, 'eta_quote_stream', state_dir)}/quarantine"
-    requests = table_stream(spark, data_dir, "eta_requests").where(
+    requests = table_stream(spark, data_dir, "eta_requests", files_per_trigger).where(
         F.col("request_id").isNotNull())
     scored = score_requests(model, requests)
     day = utc_date("requested_at")
     _insert_stream(scored, checkpoint,
                    [(sink, ["request_id"], day, None),
                     (quarantine, ["request_id"], day, F.col("invalid_reason").isNotNull())])
-    return read_inserted(spark, sink)
+    return read_inserted(spark, sink, scored.schema)
 
 
 # ------------------------------------------------------------ order upkeep streams
 
-def _order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, "delivery_orders").where(
+def _order_stream(spark: SparkSession, data_dir: str,
+                  files_per_trigger: int | None) -> DataFrame:
+    return table_stream(spark, data_dir, "delivery_orders", files_per_trigger).where(
         F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
 
 
@@ -147,7 +153,8 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
 
 
 def orders_stream_upsert(spark: SparkSession, data_dir: str,
-                         state_dir: str | None = None) -> DataFrame:
+                         state_dir: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Keep a current-orders table up to date from the order stream."""
     base = _base(spark, data_dir, "orders_stream_upsert", state_dir)
     table = f"{base}/current_orders"
@@ -155,11 +162,11 @@ def orders_stream_upsert(spark: SparkSession, data_dir: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, batch, table)
 
-    query = (_order_stream(spark, data_dir).writeStream.foreachBatch(merge)
+    query = (_order_stream(spark, data_dir, files_per_trigger).writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return read_current(spark, table)
+    return read_current(spark, table, TABLES["delivery_orders"])
 
 
 def _overview_from(agg: DataFrame) -> DataFrame:
@@ -177,7 +184,7 @@ def _daily_from(agg: DataFrame) -> DataFrame:
 
 
 def _maintain_kpis(spark: SparkSession, data_dir: str, name: str, daily: bool,
-                   state_dir: str | None) -> str:
+                   state_dir: str | None, files_per_trigger: int | None) -> str:
     """Run the order stream; after each batch rewrite the KPI table in the sink.
 
     Returns the sink path. The KPI table is recomputed from the per-bucket
@@ -191,10 +198,11 @@ def _maintain_kpis(spark: SparkSession, data_dir: str, name: str, daily: bool,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merged = merge_latest(spark, batch, table)
-        _replace_buckets(_bucket_aggregates(merged, daily), aggregates)
-        summarize(spark.read.parquet(aggregates)).write.mode("overwrite").parquet(sink)
+        touched = _bucket_aggregates(merged, daily)
+        _replace_buckets(touched, aggregates)
+        summarize(spark.read.schema(touched.schema).parquet(aggregates)).write.mode("overwrite").parquet(sink)
 
-    query = (_order_stream(spark, data_dir).writeStream.foreachBatch(merge)
+    query = (_order_stream(spark, data_dir, files_per_trigger).writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
@@ -202,22 +210,23 @@ def _maintain_kpis(spark: SparkSession, data_dir: str, name: str, daily: bool,
 
 
 def kpi_overview_stream(spark: SparkSession, data_dir: str,
-                        state_dir: str | None = None) -> DataFrame:
+                        state_dir: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Order KPIs over the stream, each order counted once in its latest version."""
-    sink = _maintain_kpis(spark, data_dir, "kpi_overview_stream", False, state_dir)
-    found = read_existing(spark, sink)
-    if found is None:
-        return spark.createDataFrame([(0, None, 0.0)], "total_orders long, "
-                                     "avg_delivery_minutes double, revenue double")
-    return found
+    sink = _maintain_kpis(spark, data_dir, "kpi_overview_stream", False, state_dir,
+                          files_per_trigger)
+    schema = "total_orders long, avg_delivery_minutes double, revenue double"
+    found = read_existing(spark, sink, schema)
+    return spark.createDataFrame([(0, None, 0.0)], schema) if found is None else found
 
 
 def order_kpis_daily_stream(spark: SparkSession, data_dir: str,
-                            state_dir: str | None = None) -> DataFrame:
+                            state_dir: str | None = None,
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Daily order KPIs over the stream; late orders count on their placing day."""
-    sink = _maintain_kpis(spark, data_dir, "order_kpis_daily_stream", True, state_dir)
-    found = read_existing(spark, sink)
-    if found is None:
-        return spark.createDataFrame([], "order_date date, orders long, delivered long, "
-                                     "avg_delivery_minutes double, revenue double")
-    return found
+    sink = _maintain_kpis(spark, data_dir, "order_kpis_daily_stream", True, state_dir,
+                          files_per_trigger)
+    schema = ("order_date date, orders long, delivered long, avg_delivery_minutes double,"
+              " revenue double")
+    found = read_existing(spark, sink, schema)
+    return spark.createDataFrame([], schema) if found is None else found

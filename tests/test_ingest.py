@@ -91,8 +91,9 @@ def test_merge_in_any_batches_and_order_gives_the_same_table(spark, tmp_path):
                           "twice": [rows, rows[::-1]]}.items():
         path = str(tmp_path / name)
         for batch in batches:
-            merge_latest(spark, _orders(spark, batch), path, buckets=4)
-        got = {r["order_id"]: r.asDict() for r in read_current(spark, path).collect()}
+            merge_latest(spark, _orders(spark, batch), path, width=4)
+        merged = read_current(spark, path, ORDERS)
+        got = {r["order_id"]: r.asDict() for r in merged.collect()}
         assert got == want, name
 
 
