@@ -59,7 +59,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model and word-frequency score of every document."""
     documents = _read(spark, data_dir, "documents")
-    scores = lm_scoring.score_texts(documents, documents.where(~_held_out(10)))
+    scores = lm_scoring.score_texts(documents, ~_held_out(10))
     return scores.select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
 
