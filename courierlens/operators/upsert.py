@@ -1,11 +1,11 @@
 """Latest-version merge of order rows into a current-orders table.
 
 The current table is Parquet partitioned by ranges of ``order_id``. Ids grow with
-time, so a batch of recent orders touches few ranges. A merge rewrites only the buckets its rows touch: it reads those buckets, keeps
-per order the version with the greatest ``updated_at`` across old and new rows,
-and replaces them with dynamic partition overwrite. The merged rows are
-checkpointed into ``spark.checkpoint.dir`` first, which cuts the lineage so the
-write never reads the files it replaces.
+time, so a batch of recent orders touches few ranges. A merge rewrites only the
+buckets its rows touch: it reads those buckets, keeps per order the version with the
+greatest ``updated_at`` across old and new rows, writes the result to a folder beside
+the table, and then replaces the buckets from there. A merge that stops while it
+replaces buckets is finished from that folder by the next merge or read.
 
 Latest-wins is idempotent and order-free: merging the same rows again, or in any
 batching or order, gives the same table, so a replayed stream batch is harmless.
@@ -19,11 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from courierlens.operators.dedupe import latest_version
-from courierlens.session import path_exists
+from courierlens.session import create_file, path_exists
 
 BUCKET = "_bucket"
 BUCKET_WIDTH = 1_000_000  # consecutive order ids in a bucket
@@ -45,35 +44,51 @@ def _with(schema: StructType, name: str, kind) -> StructType:
     return StructType([*schema.fields, StructField(name, kind)])
 
 
+def _replace_buckets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Put the merged rows that wait beside the table in place of its buckets."""
+    merged = spark.read.schema(schema).parquet(f"{path}_merged")
+    (merged.hint("rebalance", BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+    create_file(spark, f"{path}_merged/_REPLACED")
+    return merged
+
+
+def _finish_merge(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Finish a merge that wrote all of its rows but stopped before the end."""
+    if (path_exists(spark, f"{path}_merged/_SUCCESS")
+            and not path_exists(spark, f"{path}_merged/_REPLACED")):
+        _replace_buckets(spark, path, schema)
+
+
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
                  key: str = "order_id", version: str = "updated_at",
                  width: int = BUCKET_WIDTH) -> DataFrame:
     """Merge ``updates`` into the table at ``path``; return the merged touched buckets.
 
-    The returned frame (checkpointed, with the ``_bucket`` column) holds the new
-    content of every bucket the update touched, for callers that maintain
-    per-bucket aggregates next to the table.
+    The returned frame (with the ``_bucket`` column) holds the new content of every
+    bucket the update touched, for callers that maintain per-bucket aggregates next
+    to the table. It can be read until the next merge.
     """
     columns = updates.columns
-    fresh = latest_version(updates.where(F.col(key).isNotNull()), key, version)
-    fresh = fresh.withColumn(BUCKET, bucket_of(key, width))
-    existing = read_existing(spark, path, _with(updates.schema, BUCKET, IntegerType()))
-    if existing is None:
-        merged = fresh
-    else:
-        touched = fresh.select(BUCKET).distinct()
+    schema = _with(updates.schema, BUCKET, IntegerType())
+    _finish_merge(spark, path, schema)
+    merged = latest_version(updates.where(F.col(key).isNotNull()), key, version)
+    merged = merged.withColumn(BUCKET, bucket_of(key, width))
+    existing = read_existing(spark, path, schema)
+    if existing is not None:
+        touched = merged.select(BUCKET).distinct()
         old = existing.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
-        merged = latest_version(old.unionByName(fresh), key, version)
-    merged = merged.checkpoint(eager=True)
-    (merged.hint("rebalance", BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return merged
+        merged = latest_version(old.unionByName(merged), key, version)
+    merged.write.mode("overwrite").parquet(f"{path}_merged")
+    return _replace_buckets(spark, path, schema)
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current table without its bucket column; empty if nothing was merged yet."""
-    found = read_existing(spark, path, _with(schema, BUCKET, IntegerType()))
+    stored = _with(schema, BUCKET, IntegerType())
+    _finish_merge(spark, path, stored)
+    found = read_existing(spark, path, stored)
     return spark.createDataFrame([], schema) if found is None else found.drop(BUCKET)
 
 

@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in any store that Spark writes."""
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(new).close()
+
+
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """Folder for the models, tables and stream state derived from ``data_dir``."""
     absolute = os.path.abspath(data_dir) if "://" not in data_dir else data_dir

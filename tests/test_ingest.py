@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from courierlens.operators import upsert
 from courierlens.operators.dedupe import latest_version
 from courierlens.operators.upsert import merge_latest, read_current
 from courierlens.plans import ingest
@@ -106,3 +107,25 @@ def test_current_orders_job_matches_latest_versions(spark, small_dir, tmp_path):
     assert len(first) == again.count() == want.count()
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
     assert sorted(again.collect()) == first
+
+
+def test_a_merge_that_stopped_while_replacing_buckets_is_finished(spark, tmp_path, small_dir,
+                                                                  monkeypatch):
+    path = str(tmp_path / "orders")
+    orders = Tables(spark, small_dir).orders
+    older, newer = orders.where("order_id % 3 <> 0"), orders.where("order_id % 3 = 0")
+    merge_latest(spark, older, path)
+
+    def stop(*args):
+        shutil.rmtree(next((tmp_path / "orders").glob("_bucket=*")))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_replace_buckets", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_latest(spark, newer, path)
+    want = latest_version(orders.dropna(subset=["order_id"]))
+    found = read_current(spark, path, orders.schema)
+    assert found.count() == want.count() and found.exceptAll(want).isEmpty()
+    merge_latest(spark, newer, path)
+    assert read_current(spark, path, orders.schema).exceptAll(want).isEmpty()
