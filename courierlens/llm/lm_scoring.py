@@ -26,7 +26,7 @@ from courierlens.llm.text import split_words, text_slices, utf8_bytes
 
 ORDER = 5
 SMOOTHING = 0.1
-DISCOUNT = 0.5  # taken from the count of each known next byte and given to the escape
+DISCOUNT = 0.3  # taken from the count of each known next byte and given to the escape
 SHARED_BYTES = 2  # contexts that end in the same bytes are scored in one task
 # Scores of words (first) and of grams that make up at least this share of all are
 # looked up in the task, at most 1 / share of them; all others are joined.
