@@ -1,8 +1,10 @@
 """Removal of passages that repeat across documents, by sliding sentence spans.
 
-From every sentence on, the shortest run of sentences with ``SPAN_WORDS`` words is
-hashed. A run that occurs more than once in the corpus is kept where it comes first,
-by doc_id and place; sentences covered by any of its other occurrences are removed.
+The shortest runs of sentences with ``SPAN_WORDS`` words that start at, and that end
+with, each sentence are hashed, so every sentence of a passage of that many words lies
+in a run within the passage. A shorter text is one run. A run that occurs more than once
+in the corpus is kept where it comes first, by doc_id and place; sentences covered by any
+of its other occurrences are removed.
 """
 
 from __future__ import annotations
@@ -39,10 +41,15 @@ def sentence_spans(texts: pa.Array):
     first_words = np.append(np.flatnonzero(new), count)
     rows = words.rows[first_words[:-1]]
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    sentences = np.arange(len(rows))
     last = np.searchsorted(first_words, first_words[:-1] + SPAN_WORDS) - 1
     fits = last < bounds[rows + 1]
-    first = np.flatnonzero(fits)
-    last = last[fits]
+    back = np.searchsorted(first_words, first_words[1:] - SPAN_WORDS, "right") - 1
+    ends = (back >= bounds[rows]) & (last[back] != sentences)  # others start a run as well
+    short = np.flatnonzero((bounds[:-1] < bounds[1:])
+                           & (first_words[bounds[1:]] - first_words[bounds[:-1]] < SPAN_WORDS))
+    first = np.concatenate([sentences[fits], back[ends], bounds[short]])
+    last = np.concatenate([last[fits], sentences[ends], bounds[short + 1] - 1])
     hashes = range_hashes(running_sums(words.hashes), first_words[first], first_words[last + 1])
     return (rows[first], first, last, hashes), first_words, bounds, words
 

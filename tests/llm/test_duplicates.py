@@ -103,10 +103,32 @@ def test_passage_stays_only_where_it_comes_first(spark):
     assert found[2].removed_sentences == 6 and found[2].removed_words == 54
     assert found[3].text == texts[3] and found[4].text == ""
     assert [found[key].text for key in (5, 6, 7, 8, None)] == [
-        None, "", texts[7], texts[8], texts[1]]
+        None, "", texts[7], "", texts[1]]
     assert remove_repeated_spans(table.limit(0)).collect() == []
 
 
+def test_copies_with_sentences_of_uneven_length_leave_nothing(spark):
+    generator = random.Random(6)
+
+    def text(*lengths):  # made-up sentences with so many words
+        return " ".join(" ".join(f"w{generator.random()}"[:12] for _ in range(length)) + "."
+                        for length in lengths)
+
+    passages = [text(*(generator.choice((1, 3, 8, 19, 20, 25, 60)) for _ in range(number)))
+                for number in range(1, 25)] + [text(30, 4), text(25, 25, 1, 2), text(19), text(2, 3)]
+    long = [passage for passage in passages if len(passage.split()) >= 20]
+    own = [(text(7, 30, 5), text(2, 40)) for _ in long]
+    rows = [*enumerate(passages), *enumerate(passages, 100),
+            *((200 + number, f"{before} {passage} {after}")
+              for number, (passage, (before, after)) in enumerate(zip(long, own, strict=True)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row.text for row in remove_repeated_spans(table).collect()}
+    for number, passage in enumerate(passages):
+        assert (found[number], found[100 + number]) == (passage, "")
+    for number, (before, after) in enumerate(own):
+        assert found[200 + number] == f"{before} {after}"
+
+
 def test_vector_links_match_all_pairs(spark):
     generator = np.random.default_rng(1)
     rows, centres = [], generator.normal(size=(20, 32))
