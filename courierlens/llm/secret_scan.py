@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,6 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 LEAST_VALUE = 6
 
 CREDENTIALS = 600  # most labelled credentials that the automaton is learned from
-ORDINARY_TEXTS = 200  # texts that show how common each character is
 LONGEST_LEARNED = 200  # characters; longer ones are scored but not learned from
 CONFIDENCE = 0.05  # of the test that keeps two states apart
 LEAST_GAIN = 0.5  # natural log of likelihood gained per character
@@ -59,6 +60,17 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(sorted(values), pa.string())], ["value"])
 
 
+def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the task's texts have each character that credentials consist of."""
+    totals = np.zeros(256, np.int64)
+    for batch in text_slices(batches):
+        content = "".join(text or "" for text in batch.column("text").to_pylist()).encode()
+        totals += np.bincount(np.frombuffer(content, np.uint8), minlength=256)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(_CLASS)), pa.array([int(totals[ord(char)]) for char in _CLASS], pa.int64())],
+        ["char", "times"])
+
+
 @dataclass
 class FormatAutomaton:
     """States with log probabilities of the next character class, or of the end."""
@@ -79,10 +91,12 @@ class FormatAutomaton:
         return total / max(1, len(value))
 
 
-def learn_formats(credentials: list[str], words: list[str]) -> FormatAutomaton | None:
+def learn_formats(credentials: list[str],
+                  words: Iterable[str] | dict[str, int]) -> FormatAutomaton | None:
     """Merge compatible states of the credentials' prefix tree (ALERGIA).
 
-    ``words`` are ordinary words for the comparison. None without credentials.
+    ``words`` are ordinary words for the comparison, or how often each word or single
+    character occurs. None without credentials.
     """
     if not credentials:
         return None
@@ -144,10 +158,10 @@ def learn_formats(credentials: list[str], words: list[str]) -> FormatAutomaton |
     number = {state: place for place, state in enumerate(settled)}
     totals = {state: sum(counts[state].values()) for state in settled}
     letters = dict.fromkeys(_CLASS, 1.0)
-    for word in words:
+    for word, times in Counter(words).items():
         for char in word:
             if char in letters:
-                letters[char] += 1
+                letters[char] += times
     size = sum(letters.values())
     return FormatAutomaton(
         [{kind: number[target] for kind, target in moves[state].items()} for state in settled],
@@ -160,14 +174,17 @@ def train_formats(documents: DataFrame) -> FormatAutomaton | None:
     """Learn credential formats from what the patterns find in all documents.
 
     Of the different credentials, ``CREDENTIALS`` are chosen by hash. How common each
-    character is in ordinary words comes from ``ORDINARY_TEXTS`` texts.
+    character is in ordinary words is counted over all texts.
     """
     found = (documents.select("text").mapInArrow(_values, "value string").distinct()
              .where(F.length("value") <= LONGEST_LEARNED)
              .orderBy(F.xxhash64("value"), "value").limit(CREDENTIALS).collect())
-    texts = documents.select("text").where("text is not null").limit(ORDINARY_TEXTS).collect()
+    if not found:
+        return None
+    characters = (documents.select("text").mapInArrow(_characters, "char string, times long")
+                  .groupBy("char").agg(F.sum("times").alias("times")).collect())
     return learn_formats([row.value for row in found],
-                         [word for row in texts for word in row.text.split()])
+                         {row.char: row.times for row in characters})
 
 
 def all_spans(text: str, automaton: FormatAutomaton | None) -> list[tuple[int, str, int]]:
