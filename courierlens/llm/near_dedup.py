@@ -4,8 +4,9 @@ Every text becomes a sequence of five-word shingles. A shingle that occurs again
 carries the number of its occurrence, so a sketch sees repetition. Each sketch
 samples the few shingles with the smallest hashes and keeps them in the order of
 the text: texts agree on it only if they share shingles in the same order, as
-copies with few edits do. Texts that agree on any sketch are aligned, and linked
-when the shingles they share in order are at least ``SIMILARITY`` of all.
+copies with few edits do. Short texts have too few shingles to sample from, and are
+also looked up with each shingle left out. Texts that agree on any sketch are aligned,
+and linked when the shingles they share in order are at least ``SIMILARITY`` of all.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_SHINGLES = 5
+FEW_SHINGLES = range(4, 10)  # two near copies of such sizes each lack one shingle at most
 BLOCK_WORDS = 1_000_000  # words that one comparison holds in memory at most, twice
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -76,6 +78,21 @@ def order_sketches(sequence: np.ndarray) -> np.ndarray:
     return sketches
 
 
+def short_keys(sequence: np.ndarray) -> np.ndarray:
+    """Hashes of a short sequence and of all that lack one of its shingles.
+
+    Two sequences that differ by one more shingle in either always share a hash.
+    """
+    places = np.arange(len(sequence))
+    others = places[:-1] + (places[:-1] >= places[:, None])
+    whole, less = _SEEDS[:1], np.repeat(_SEEDS[:1], len(sequence))
+    for shingle in sequence:
+        whole = mix(whole + shingle)
+    for column in others.T:
+        less = mix(less + sequence[column])
+    return np.concatenate([whole, less])
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sequences = shingle_sequences(batch.column("text"))
@@ -83,6 +100,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                    if len(s) else 0 for s in sequences]
         sketches = [order_sketches(s).view(np.int64) if len(s) else np.zeros(0, np.int64)
                     for s in sequences]
+        sketches = [np.union1d(own, short_keys(s).view(np.int64)) if len(s) in FEW_SHINGLES
+                    else own for own, s in zip(sketches, sequences, strict=True)]
         lists = pa.ListArray.from_arrays(
             np.cumsum([0] + [len(s) for s in sketches]).astype(np.int32),
             pa.array(np.concatenate(sketches)))

@@ -77,6 +77,20 @@ def test_classes_of_near_copies_match_all_pairs(spark, copies):
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_short_texts_are_linked_to_copies_with_one_more_word(spark):
+    rows, expected = [], {}
+    for number in range(240):
+        words = [f"w{number}x{place}" for place in range(7 + number % 6)]
+        longer = [*words, "more"] if number % 4 < 2 else ["more", *words]
+        rows += [(2 * number, " ".join(words)), (2 * number + 1, " ".join(longer))]
+        alike = len(words) >= 8  # 4 of 5 shingles
+        expected |= {2 * number: 2 * number, 2 * number + 1: 2 * number + (not alike)}
+    rows += [(1000, "a b b b b b c"), (1001, "a b b b b b b c"), (1002, "a b b b b b b b c")]
+    expected |= {1000: 1000, 1001: 1001, 1002: 1001}
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: row.class_id for row in near_duplicates(table).collect()} == expected
+
+
 def test_near_copies_of_an_empty_table_and_clashing_columns(spark):
     table = spark.createDataFrame([], DOCUMENT)
     assert near_duplicates(table).collect() == []
