@@ -43,9 +43,16 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    mixed = mixing.mix_sources(docs, queries.quality_weights(spark, sf_dir))
-    return mixing.take_words(docs, mixed)
+    """Documents as often as the mix of sources takes them.
+
+    Rows without an id are told apart by their texts, and stay without one.
+    """
+    kind = docs.schema["doc_id"].dataType
+    keyed = docs.withColumn("without_id", F.col("doc_id").isNull()).withColumn(
+        "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    mixed = mixing.mix_sources(keyed, queries.quality_weights(spark, sf_dir))
+    return mixing.take_words(keyed, mixed).withColumn(
+        "doc_id", F.when(~F.col("without_id"), F.col("doc_id")).cast(kind)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from courierlens.llm.mixing import mix_sources, take_words
 from courierlens.llm.packing import WINDOW, closest_multiset, pack_documents, pack_rests
 from courierlens.llm.top_products import top_products
@@ -62,6 +63,16 @@ def test_mix_meets_the_targets(spark):
     assert mix_sources(table.limit(0)).collect() == []
 
 
+def test_mixed_documents_without_an_id_stay(spark, small_dir):
+    rows = [(None, "one two three", "a", 13), (None, "four five", "a", 9), (7, "six", "a", 3),
+            (None, None, "a", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, table, small_dir)
+    assert mixed.schema == table.schema
+    assert sorted(mixed.collect(), key=lambda row: row.text) == sorted(
+        rows[:3], key=lambda row: row[1])
+
+
 def test_heavier_documents_come_more_often(spark):
     rows = [(number, source, "one two", 8.0 if number % 2 else 1.0)
             for number in range(4000) for source in ("a" if number % 4 < 2 else "b",)]
