@@ -31,20 +31,22 @@ def load_encoding(tokenizer_file: str):
     """The byte-level BPE of a tokenizer's JSON file, as a tiktoken encoding.
 
     Byte-level BPE numbers its tokens in the order of the merges, which is all that
-    tiktoken needs; it gives the same ids several times faster.
+    tiktoken needs; it gives the same ids several times faster. Added tokens such as
+    ``<|endoftext|>`` keep their own ids wherever a text holds them.
     """
     import tiktoken
 
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        tokenizer = json.load(file)
+    added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in printable]
     letters = {chr(byte): byte for byte in printable}
     letters |= {chr(256 + place): byte for place, byte in enumerate(others)}
-    ranks = {bytes(letters[x] for x in token): rank for token, rank in vocabulary.items()
-             if all(x in letters for x in token) and not token.startswith("<|endoftext|>")}
+    ranks = {bytes(letters[x] for x in token): rank for token, rank in tokenizer["model"]["vocab"].items()
+             if all(x in letters for x in token) and token not in added}
     return tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=_SPLIT,
-                             mergeable_ranks=ranks, special_tokens={})
+                             mergeable_ranks=ranks, special_tokens=added)
 
 
 def closest_multiset(counts: np.ndarray, capacity: int) -> dict[int, int]:
@@ -123,7 +125,8 @@ def _pack(tokenizer_file: str, window: int):
         number = TaskContext.get().partitionId() << 36
         for batch in text_slices(batches, limit=POOL_BYTES):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            tokens = [np.array([*encoding.encode_ordinary(text), 0], "<u4") for text in texts]
+            tokens = [np.array([*encoding.encode(text, allowed_special="all"), 0], "<u4")
+                      for text in texts]
             sizes = np.array([len(ids) for ids in tokens])
             pieces = [(row, start, window, number + n, 0) for n, (row, start) in enumerate(
                 (row, start) for row, size in enumerate(sizes.tolist())

@@ -117,7 +117,6 @@ def test_packed_pieces_give_back_every_document(spark, small_dir):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     odd = [(10**6, None), (10**6 + 1, ""), (10**6 + 2, "x" * 9000), (None, "no id"),
            (10**6 + 3, "It's  12   \n\n \t café \U0001f600<|endoftext|> don't  ")]
     rows = [tuple(row) for row in spark.read.parquet(f"{small_dir}/documents.parquet")
