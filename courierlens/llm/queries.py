@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlens.llm import (lm_scoring, mixing, near_dedup, packing, secret_scan, span_dedup,
-                             top_products, toxicity, url_filter, vector_dedup)
+from courierlens.llm import (lm_scoring, mixing, near_dedup, packing, phrases, private_data,
+                             secret_scan, span_dedup, top_products, toxicity, url_filter,
+                             vector_codes, vector_dedup)
 
 SITE_RULES = {
     "org/": "allow",
@@ -121,3 +123,41 @@ def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _read(spark, data_dir, "embeddings").where(finite).select(
         "vec_id", whole.alias("vector"))
     return top_products.top_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most."""
+    return phrases.score_phrases(
+        phrases.count_phrases(_read(spark, data_dir, "documents")), most=2000)
+
+
+def vector_codes_of_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its error and that of its label."""
+    vectors = _read(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes.encode_vectors(vectors)
+    components = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    errors = coded.select("row.vec_id", "row.label", F.array_join(F.transform(
+        "code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        F.aggregate("errors", F.lit(0).cast("long"), lambda total, x: total + x).alias("error"))
+    labels = errors.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (errors.join(labels, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", "code", "error", "label_error", F.lit(
+                hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers found in every document."""
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = private_data.find_private_data(documents, private_data.train_candidates(documents))
+    kinds = F.array(*map(F.lit, [*private_data.KINDS, "learned"]))
+    ordered = F.array_sort(F.transform("private_data", lambda x: F.struct(
+        F.array_position(kinds, x.kind).alias("order"), x.start.alias("start"),
+        x.kind.alias("kind"), x.end.alias("end"))))
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("row.doc_id", ordered.alias("spans")).select(
+        "doc_id", *map(number, private_data.KINDS),
+        F.sha2(secret_scan.joined_spans(F.filter("spans", lambda x: x.kind != "learned")), 256)
+        .alias("base_sha256"), secret_scan.joined_spans(F.col("spans")).alias("spans"))

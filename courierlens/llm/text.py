@@ -109,13 +109,17 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return _between(sums, starts, ends)
 
 
-def split_words(texts: pa.Array, letters_only: bool = False) -> Words:
+def split_words(texts: pa.Array, letters_only: bool = False,
+                word_bytes: np.ndarray | None = None) -> Words:
     """Words of every text: runs of non-space bytes, or of letters only.
 
     Space is the ASCII white space; A-Z counts as a-z; null counts as empty.
+    ``word_bytes`` marks other bytes, of the 256, that words consist of.
     """
     content, offsets = utf8_bytes(texts)
-    inside = (_LETTER if letters_only else _NOT_SPACE)[content]
+    if word_bytes is None:
+        word_bytes = _LETTER if letters_only else _NOT_SPACE
+    inside = word_bytes[content]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
