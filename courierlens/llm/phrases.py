@@ -19,17 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlens.llm.components import cut_lineage
 from courierlens.llm.text import (mix, range_hashes, running_sums, split_words, text_slices,
                                   utf8_bytes)
 from courierlens.session import shared_dir
 
 LEAST_COUNT = 30
 LONGEST = 4  # words
-SHARDS = 3
+SHARDS = 2
 SLOTS = 1 << 24  # by hash, to tell whether the parts of a phrase are frequent
 NEVER = 255
-SLICE_BYTES = 8_000_000
 WITHIN_LONGER = 80  # percent of a phrase's occurrences that make it part of a longer one
 SCORE_SCALE = 2_000_000
 
@@ -79,15 +77,17 @@ def slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _count(reached, step: int, shards: int):
-    """Counts, from one shard, of the phrases that are being counted at this step."""
+    """Counts, from one shard, of the phrases that are being counted at this step.
+
+    ``tag`` is 8 times the step from which a phrase is counted, plus its number of words.
+    """
     def rows(keys, words, since, times) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), words, np.int8)),
-             pa.array(since.astype(np.int16)), pa.array(times, pa.int64())],
-            ["key", "words", "since", "n"])
+            [pa.array(keys.view(np.int64)), pa.array((since * 8.0 + words).astype(np.int16)),
+             pa.array(times, pa.int64())], ["key", "tag", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=SLICE_BYTES):
+        for batch in text_slices(batches):
             part = PhraseSlice(batch)
             if step < shards:
                 times = np.bincount(part.langs, minlength=len(part.salts))
@@ -104,7 +104,7 @@ def _spell(frequent):
     """The phrases that are likely to be frequent, as texts; once for each task."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
-        for batch in text_slices(batches, limit=SLICE_BYTES):
+        for batch in text_slices(batches):
             part = PhraseSlice(batch)
             new = [mix(part.salts)]
             yield pa.RecordBatch.from_arrays(
@@ -156,24 +156,25 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT, shards: int =
     folder = f"{shared_dir(spark)}/phrases-{uuid.uuid4().hex}"
     (documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text",
                       (F.monotonically_increasing_id() % shards).alias("shard"))
-     .write.partitionBy("shard").parquet(folder))
-    texts = spark.read.schema("lang string, text string, shard int").parquet(folder)
+     .write.partitionBy("shard").parquet(f"{folder}/texts"))
+    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
 
     reached = np.full(slots, NEVER, np.uint8)
     step, last, counts = 0, 0, None
     while step < last + shards:
         shared = spark.sparkContext.broadcast(reached)
         found = (texts.where(F.col("shard") == step % shards).select("lang", "text")
-                 .mapInArrow(_count(shared, step, shards),
-                             "key long, words byte, since short, n long"))
+                 .mapInArrow(_count(shared, step, shards), "key long, tag short, n long"))
         if counts is not None:
             found = found.union(counts)
-        counts = cut_lineage(
-            found.groupBy("key", "words", "since").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | (F.col("since") + shards > step + 1)))
+        path = f"{folder}/counts/{step}"
+        (found.groupBy("key").agg(F.min("tag").alias("tag"), F.sum("n").alias("n"))
+         .where((F.col("n") >= least) | (F.floor(F.col("tag") / 8) + shards > step + 1))
+         .write.parquet(path))
+        counts = spark.read.schema("key long, tag short, n long").parquet(path)
         shared.unpersist()
         step += 1
-        new = _slots(counts.where((F.col("n") >= least) & (F.col("words") < LONGEST)), slots)
+        new = _slots(counts.where((F.col("n") >= least) & (F.col("tag") % 8 < LONGEST)), slots)
         new &= reached == NEVER
         if new.any():
             reached[new] = last = step
@@ -182,20 +183,24 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT, shards: int =
     spelled = (texts.select("lang", "text")
                .mapInArrow(_spell(spark.sparkContext.broadcast(reached)),
                            "key long, lang string, phrase string")
-               .groupBy("key").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase")))
-    return cut_lineage(counts.join(spelled, "key").select(
-        "lang", "phrase", F.col("words").cast("int").alias("words"), "n"))
+               .groupBy("key")
+               .agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase")))
+    counts.join(spelled, "key").select(
+        "lang", "phrase", (F.col("tag") % 8).cast("int").alias("words"), "n",
+    ).write.parquet(f"{folder}/phrases")
+    return spark.read.parquet(f"{folder}/phrases")
 
 
 def score_phrases(counts: DataFrame, most: int) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the ``most`` best phrases of two words
     and more in each language, from the result of ``count_phrases``.
 
-    ``n`` is the number of all words of the language. A phrase is cut in two where its words cling least: the score is
-    2,000,000 a / (l + r), rounded down, for its count ``a`` and those of the two parts,
-    at the cut with the lowest score, of equal ones the first. A phrase is dropped if at
-    least 80 % of its count are those of one longer phrase that holds it. The best have
-    the highest score, then the highest count, then come first in byte order.
+    ``n`` is the number of all words of the language. A phrase is cut in two where its
+    words cling least: the score is 2,000,000 a / (l + r), rounded down, for its count
+    ``a`` and those of the two parts, at the cut with the lowest score, of equal ones the
+    first. A phrase is dropped if one longer phrase that holds it has at least 80 % of its
+    count. The best have the highest score, then the highest count, then come first in
+    byte order.
     """
     def part(first, size):
         return F.array_join(F.slice("split", first, size), " ")
@@ -204,8 +209,8 @@ def score_phrases(counts: DataFrame, most: int) -> DataFrame:
     long = counts.where("words > 1").withColumn("split", F.split("phrase", " "))
     halves = (long.withColumn("cut", F.explode(F.expr("sequence(1, words - 1)")))
               .select("lang", "phrase", "cut", F.col("n").alias("a"),
-                      F.posexplode(F.array(part(F.lit(1), cut), part(cut + 1, F.col("words") - cut)))
-                      .alias("side", "part")))
+                      F.posexplode(F.array(part(F.lit(1), cut), part(
+                          cut + 1, F.col("words") - cut))).alias("side", "part")))
     known = counts.select("lang", F.col("phrase").alias("part"), "n")
     scored = (halves.join(known, ["lang", "part"])
               .groupBy("lang", "phrase", "cut", "a")

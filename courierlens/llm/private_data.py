@@ -112,8 +112,9 @@ def features(value: Column, before: Column, after: Column) -> Column:
         number(F.length(digits)), number(F.length(value) - F.length(digits)),
         number(F.size(F.split(value, "[^0-9]+"))), number(F.length(value) - F.length(
             F.replace(value, F.lit("."), F.lit("")))),
-        flag(value.startswith("+")), flag(value.contains("@")), flag(F.call_function("luhn_check", digits)),
-        flag(accepted("ip", value)), flag(value.rlike(r"[0-9]{5}")),
+        flag(value.startswith("+")), flag(value.contains("@")),
+        flag(F.call_function("luhn_check", digits)), flag(accepted("ip", value)),
+        flag(value.rlike(r"[0-9]{5}")),
         flag(before.rlike(r"\p{L}$")), flag(after.rlike(r"^\p{L}")),
         flag(before.rlike(r"[=:#/_-]\s?$")), flag(after.rlike(r"^[/=_%]")),
         flag(before.rlike(r"(?i)(?:mail|tel|phone|mobil|call|fax|card|visa|ip|host)\S*\s*$")))
@@ -126,8 +127,9 @@ def _matches(zone: Column, kind: str, pattern: str, fixed: bool) -> Column:
         return F.struct(
             F.lit(kind).alias("kind"), start.alias("start"),
             (start + F.length(x["value"])).alias("end"), x["value"].alias("value"),
-            F.right(F.concat(F.when(x["start"] == F.length(x["before"]), zone["before"]).otherwise(""),
-                             x["before"]), F.lit(CONTEXT)).alias("before"),
+            F.right(F.concat(
+                F.when(x["start"] == F.length(x["before"]), zone["before"]).otherwise(""),
+                x["before"]), F.lit(CONTEXT)).alias("before"),
             F.left(F.concat(x["after"], zone["after"]), F.lit(CONTEXT)).alias("after"),
             F.lit(fixed).alias("fixed"),
             (F.lit(fixed) & accepted(kind, x["value"])).alias("accepted"))
@@ -199,8 +201,9 @@ def train_candidates(documents: DataFrame, precision: float = PRECISION) -> Cand
         cut_lineage(fitted.withColumn("features", array_to_vector("values")).coalesce(1)))
 
     def margin(values: Column) -> Column:
+        parts = zip(trees.trees, trees.treeWeights, strict=True)
         return sum((_branch(tree._java_obj.rootNode(), values) * weight
-                    for tree, weight in zip(trees.trees, trees.treeWeights, strict=True)), F.lit(0.0))
+                    for tree, weight in parts), F.lit(0.0))
 
     model = CandidateModel(margin, {})
     chance = F.floor(100 / (1 + F.exp(-2 * margin(F.col("values"))))) / 100

@@ -105,7 +105,8 @@ def _sums(parts: int):
 
 
 def encode_vectors(vectors: DataFrame, scale: int = 1024, parts: int = PARTS,
-                   entries: int = ENTRIES, rounds: int = ROUNDS) -> tuple[DataFrame, list[np.ndarray]]:
+                   entries: int = ENTRIES,
+                   rounds: int = ROUNDS) -> tuple[DataFrame, list[np.ndarray]]:
     """``row, code, errors`` for every vector, and the codebook of each part.
 
     Components are multiplied by ``scale`` and rounded down. ``row`` holds all columns of
