@@ -1,18 +1,20 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-Every text becomes a sequence of five-word shingles. A shingle that occurs again
+Every text becomes a sequence of three-word shingles. A shingle that occurs again
 carries the number of its occurrence, so a sketch sees repetition. Each sketch
 samples the few shingles with the smallest hashes and keeps them in the order of
 the text: texts agree on it only if they share shingles in the same order, as
 copies with few edits do. Short texts have too few shingles to sample from, and are
-also looked up with each shingle left out. Texts that agree on any sketch are aligned,
-and linked when the shingles they share in order are at least ``SIMILARITY`` of all.
+also looked up with each word left out. Texts that agree on any sketch are aligned
+word by word, and linked when the words they share in order are at least
+``SIMILARITY`` of all.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +24,38 @@ from pyspark.sql import functions as F
 from courierlens.llm.components import connected_components, cut_lineage
 from courierlens.llm.text import mix, range_hashes, running_sums, split_words, text_slices
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = 3
 SIMILARITY = 0.8
-SKETCHES = 24
+SKETCHES = 32
 SKETCH_SHINGLES = 5
-FEW_SHINGLES = range(4, 10)  # two near copies of such sizes each lack one shingle at most
+FEW_WORDS = range(4, 21)  # near copies of up to 17 words differ by one word at most
+GAP_WORDS = 4096  # words between shared shingles that are aligned at once
 BLOCK_WORDS = 1_000_000  # words that one comparison holds in memory at most, twice
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 _OCCURRENCE = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_sequences(texts: pa.Array) -> list[np.ndarray]:
-    """Shingle hashes of each text in order, all different within a text.
+class TextSequence(NamedTuple):
+    """Hashes of a text's words, and of its shingles, which all differ."""
 
-    A text of fewer than five words is one shingle; an empty one has none.
+    words: np.ndarray
+    shingles: np.ndarray
+
+
+def text_sequences(texts: pa.Array) -> list[TextSequence]:
+    """Word and shingle hashes of each text in order.
+
+    A text of fewer words than a shingle is one shingle; an empty one has none.
     """
     words = split_words(texts)
     sums = running_sums(words.hashes)
     bounds = np.searchsorted(words.rows, np.arange(len(texts) + 1))
     sequences = []
     for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        own = words.hashes[first:last]
         if first == last:
-            sequences.append(np.zeros(0, np.uint64))
+            sequences.append(TextSequence(own, own))
             continue
         starts = np.arange(first, max(first + 1, last - SHINGLE_WORDS + 1))
         hashes = range_hashes(sums, starts, np.minimum(starts + SHINGLE_WORDS, last))
@@ -58,7 +69,7 @@ def shingle_sequences(texts: pa.Array) -> list[np.ndarray]:
             number = place - np.maximum.accumulate(np.where(new, place, 0))
             hashes[order] = np.where(number, mix(ranked + number.astype(np.uint64) * _OCCURRENCE),
                                      ranked)
-        sequences.append(hashes)
+        sequences.append(TextSequence(own, hashes))
     return sequences
 
 
@@ -79,15 +90,15 @@ def order_sketches(sequence: np.ndarray) -> np.ndarray:
 
 
 def short_keys(sequence: np.ndarray) -> np.ndarray:
-    """Hashes of a short sequence and of all that lack one of its shingles.
+    """Hashes of a short sequence of words and of all that lack one of them.
 
-    Two sequences that differ by one more shingle in either always share a hash.
+    Two sequences that differ by one word always share a hash.
     """
     places = np.arange(len(sequence))
     others = places[:-1] + (places[:-1] >= places[:, None])
     whole, less = _SEEDS[:1], np.repeat(_SEEDS[:1], len(sequence))
-    for shingle in sequence:
-        whole = mix(whole + shingle)
+    for word in sequence:
+        whole = mix(whole + word)
     for column in others.T:
         less = mix(less + sequence[column])
     return np.concatenate([whole, less])
@@ -95,51 +106,105 @@ def short_keys(sequence: np.ndarray) -> np.ndarray:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        sequences = shingle_sequences(batch.column("text"))
-        content = [int(range_hashes(running_sums(s), np.array([0]), np.array([len(s)]))[0])
-                   if len(s) else 0 for s in sequences]
-        sketches = [order_sketches(s).view(np.int64) if len(s) else np.zeros(0, np.int64)
-                    for s in sequences]
-        sketches = [np.union1d(own, short_keys(s).view(np.int64)) if len(s) in FEW_SHINGLES
-                    else own for own, s in zip(sketches, sequences, strict=True)]
+        sequences = text_sequences(batch.column("text"))
+        content = [int(range_hashes(running_sums(words), np.array([0]), np.array([len(words)]))[0])
+                   if len(words) else 0 for words, _ in sequences]
+        sketches = [order_sketches(s.shingles).view(np.int64) if len(s.words)
+                    else np.zeros(0, np.int64) for s in sequences]
+        sketches = [np.union1d(own, short_keys(s.words).view(np.int64))
+                    if len(s.words) in FEW_WORDS else own
+                    for own, s in zip(sketches, sequences, strict=True)]
         lists = pa.ListArray.from_arrays(
             np.cumsum([0] + [len(s) for s in sketches]).astype(np.int32),
             pa.array(np.concatenate(sketches)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(np.array(content, np.uint64).view(np.int64)),
-             pa.array([len(s) for s in sequences], pa.int64()), lists],
-            ["doc_id", "content", "shingles", "sketches"])
-
-
-def aligned_similarity(one: np.ndarray, two: np.ndarray) -> float:
-    """Shingles shared in the same order, as a share of all shingles of both.
-
-    Shared shingles are aligned within the band of shifts that ``SIMILARITY``
-    leaves room for; shingles further apart do not count.
+             pa.array([len(s.words) for s in sequences], pa.int64()), lists],
+            ["doc_id", "content", "words", "sketches"])
+
+
+def increasing(values: np.ndarray) -> np.ndarray:
+    """Places of a longest increasing subsequence."""
+    if np.all(values[1:] > values[:-1]):
+        return np.arange(len(values))
+    tails: list[int] = []
+    ends: list[int] = []
+    before = []
+    for place, value in enumerate(values.tolist()):
+        at = bisect_left(tails, value)
+        before.append(ends[at - 1] if at else -1)
+        tails[at:at + 1] = [value]
+        ends[at:at + 1] = [place]
+    chain, place = [], ends[-1]
+    while place >= 0:
+        chain.append(place)
+        place = before[place]
+    return np.array(chain[::-1])
+
+
+def common_words(one: np.ndarray, two: np.ndarray) -> int:
+    """Length of the longest common subsequence; long ones are aligned piece by piece.
+
+    Bit n of ``free`` is off once a best alignment ends at word n of ``two``.
     """
-    shared, left, right = np.intersect1d(one, two, assume_unique=True, return_indices=True)
-    band = (1 - SIMILARITY) * max(len(one), len(two)) + 1
-    near = np.abs(left - right) <= band
-    right = right[near][np.argsort(left[near])]
-    if np.all(right[1:] > right[:-1]):
-        length = len(right)
-    else:
-        tails: list[int] = []
-        for place in right.tolist():
-            at = bisect_left(tails, place)
-            tails[at:at + 1] = [place]
-        length = len(tails)
-    return length / max(1, len(one) + len(two) - length)
-
-
-def link_group(sequences: list[np.ndarray]) -> np.ndarray:
+    steps = -(-max(len(one), len(two)) // GAP_WORDS)
+    if steps > 1:
+        return sum(common_words(*pieces) for pieces in zip(
+            np.array_split(one, steps), np.array_split(two, steps), strict=True))
+    if not len(one) or not len(two):
+        return 0
+    places: dict[int, int] = {}
+    for place, word in enumerate(two.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    whole = free = (1 << len(two)) - 1
+    for word in one.tolist():
+        if word in places:
+            hits = free & places[word]
+            free = (free + hits | free - hits) & whole
+    return len(two) - free.bit_count()
+
+
+def aligned_similarity(one: TextSequence, two: TextSequence) -> float:
+    """Words shared in the same order, as a share of all words of both.
+
+    Shared shingles are aligned first, within the band of shifts that ``SIMILARITY``
+    leaves room for, then the words between them. 0 if the lengths differ too much.
+    """
+    sizes = len(one.words), len(two.words)
+    if min(sizes) < SIMILARITY * max(sizes):
+        return 0.0
+    _, left, right = np.intersect1d(one.shingles, two.shingles, assume_unique=True,
+                                    return_indices=True)
+    near = np.abs(left - right) <= (1 - SIMILARITY) * max(sizes) + 1
+    order = np.argsort(left[near])
+    left, right = left[near][order], right[near][order]
+    if len(right):
+        chain = increasing(right)
+        left, right = left[chain], right[chain]
+    breaks = np.flatnonzero((np.diff(left) != 1) | (np.diff(right) != 1)) + 1
+    common = at = to = 0
+    for places in np.split(np.arange(len(left)), breaks):
+        if not len(places):
+            continue
+        start, match = int(left[places[0]]), int(right[places[0]])
+        size = min(len(places) + SHINGLE_WORDS - 1, sizes[0] - start)
+        known = max(0, at - start, to - match)
+        if known < size:
+            common += common_words(one.words[at:start + known], two.words[to:match + known])
+            common += size - known
+            at, to = start + size, match + size
+    common += common_words(one.words[at:], two.words[to:])
+    return common / max(1, sum(sizes) - common)
+
+
+def link_group(sequences: list[TextSequence]) -> np.ndarray:
     """For each sequence the first one it is linked to, directly or through others.
 
     Every pair that could still join two sets is compared; pairs within one set
     are not, so a large group of copies costs one comparison for each.
     """
     sets = np.arange(len(sequences))
-    sizes = np.array([len(s) for s in sequences])
+    sizes = np.array([len(s.shingles) for s in sequences])
     places = None
 
     def unite(one: int, two: int) -> None:
@@ -153,7 +218,8 @@ def link_group(sequences: list[np.ndarray]) -> np.ndarray:
         if np.all(before == sets[item]):
             continue
         if places is None:
-            _, labels = np.unique(np.concatenate(sequences), return_inverse=True)
+            _, labels = np.unique(np.concatenate([s.shingles for s in sequences]),
+                                  return_inverse=True)
             order = np.argsort(labels, kind="stable")
             owners = np.repeat(np.arange(len(sequences)), sizes)[order]
             places = np.searchsorted(labels[order], np.arange(labels.max() + 2))
@@ -161,7 +227,8 @@ def link_group(sequences: list[np.ndarray]) -> np.ndarray:
         own = labels[bounds[item]:bounds[item + 1]]
         shared = np.bincount(np.concatenate([owners[places[x]:places[x + 1]] for x in own]),
                              minlength=len(sequences))[:item]
-        alike = shared >= SIMILARITY * (sizes[:item] + sizes[item] - shared)
+        # One edited word takes a few shingles, so near copies share half of them or more.
+        alike = shared >= np.minimum(sizes[:item], sizes[item]) / 2 - SHINGLE_WORDS
         for other in np.flatnonzero(alike & (before != sets[item])):
             if (sets[other] != sets[item] and aligned_similarity(
                     sequences[other], sequences[item]) >= SIMILARITY):
@@ -185,7 +252,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         keys = batch.column("group").to_pylist()
         for key, doc_id, sequence in zip(keys, batch.column("doc_id").to_pylist(),
-                                         shingle_sequences(batch.column("text")), strict=True):
+                                         text_sequences(batch.column("text")), strict=True):
             if key != group:
                 if len(ids) > 1:
                     yield found()
@@ -213,9 +280,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = cut_lineage(texts.mapInArrow(
-        _signatures, "doc_id long, content long, shingles long, sketches array<long>"))
-    firsts = signatures.where("shingles > 0").groupBy("content").agg(
-        F.min("doc_id").alias("first_id"), F.first("shingles").alias("shingles"),
+        _signatures, "doc_id long, content long, words long, sketches array<long>"))
+    firsts = signatures.where("words > 0").groupBy("content").agg(
+        F.min("doc_id").alias("first_id"), F.first("words").alias("words"),
         F.first("sketches").alias("sketches"))
     sketched = firsts.select("first_id", F.explode("sketches").alias("sketch"))
     leaders = (sketched.groupBy("sketch")
@@ -226,9 +293,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = connected_components(candidates)
 
     members = cut_lineage(groups.join(
-        firsts.select(F.col("first_id").alias("node"), "shingles"), "node"))
+        firsts.select(F.col("first_id").alias("node"), "words"), "node"))
     blocks = members.groupBy("component").agg(
-        F.ceil(F.sum("shingles") / BLOCK_WORDS).cast("int").alias("blocks"))
+        F.ceil(F.sum("words") / BLOCK_WORDS).cast("int").alias("blocks"))
     placed = members.join(blocks, "component").withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where(
@@ -243,7 +310,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = (firsts.select("content", "first_id")
              .join(classes, F.col("first_id") == F.col("node"), "left")
              .select("content", F.coalesce("component", "first_id").alias("class_id")))
-    return (signatures.withColumn("content", F.when(F.col("shingles") > 0, F.col("content")))
+    return (signatures.withColumn("content", F.when(F.col("words") > 0, F.col("content")))
             .join(named, "content", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))

@@ -49,6 +49,25 @@ def load_encoding(tokenizer_file: str):
                              mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _load_tokenizer(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def encode(text: str, tokenizer_file: str) -> list[int]:
+    """Token ids of a text.
+
+    tiktoken gives up on very long runs of white space; such a text is left to the
+    slower library that the file is made for.
+    """
+    try:
+        return load_encoding(tokenizer_file).encode(text, allowed_special="all")
+    except ValueError:
+        return _load_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def closest_multiset(counts: np.ndarray, capacity: int) -> dict[int, int]:
     """How many pieces of each length fill ``capacity`` with the least slack.
 
@@ -121,11 +140,10 @@ def pack_rests(lengths: np.ndarray, window: int = WINDOW) -> list[list[tuple[int
 
 def _pack(tokenizer_file: str, window: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_file)
         number = TaskContext.get().partitionId() << 36
         for batch in text_slices(batches, limit=POOL_BYTES):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            tokens = [np.array([*encoding.encode(text, allowed_special="all"), 0], "<u4")
+            tokens = [np.array([*encode(text, tokenizer_file), 0], "<u4")
                       for text in texts]
             sizes = np.array([len(ids) for ids in tokens])
             pieces = [(row, start, window, number + n, 0) for n, (row, start) in enumerate(

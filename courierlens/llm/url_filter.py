@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courierlens.llm.components import cut_lineage
 
-LONGEST_WORD = 20
+LONGEST_WORD = 20  # longer words are not counted, and longer names are always split
 SMOOTHING = 0.5
 TOKEN_SLOTS = 1 << 18  # naive Bayes counts tokens by hash in so many slots
 
@@ -91,10 +91,17 @@ def segment_names(names: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def page_words(pages: DataFrame) -> DataFrame:
-    """``word, n``: how often each word of letters a-z occurs in the pages' markup."""
-    text = F.lower(F.regexp_replace("html", "<[^>]*>", " "))
-    return (pages.select(F.explode(F.split(text, "[^a-z]+")).alias("word"))
-            .where(f"length(word) between 2 and {LONGEST_WORD}")
+    """``word, n``: how often each word of letters a-z occurs in the pages' markup.
+
+    Addresses do not count, nor do the parts of a page's own host: pages print their own
+    name, which would make every joined name a known word.
+    """
+    address = "(?<![a-z0-9-])[a-z0-9-]++(?:[.][a-z0-9-]++)++"
+    text = F.regexp_replace(F.lower(F.regexp_replace("html", "<[^>]*>", " ")), address, " ")
+    words = pages.select(F.split(parse_url(F.col("url"))[0], "[^a-z]+").alias("own"),
+                         F.explode(F.split(text, "[^a-z]+")).alias("word"))
+    return (words.where(f"length(word) between 2 and {LONGEST_WORD}"
+                        " and not array_contains(own, word)")
             .groupBy("word").agg(F.count("*").alias("n")))
 
 
@@ -104,8 +111,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str],
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest that fits
     decides. Other pages get the verdict of the classifier, whose log odds for
-    blocking are ``block_score``. It learns from all pages, where a host with a word
-    of ``unwanted`` counts as unwanted. A null url, or one without ``://``, has an
+    blocking are ``block_score``. It learns from all pages: those of a site that a rule
+    decides as a whole, such as ``shop.net/``, count as that rule says, others as unwanted
+    if their host has a word of ``unwanted``. A null url, or one without ``://``, has an
     empty host and path, no rule, and is allowed. Null html has no words.
     """
     host, path = parse_url(F.col("url"))
@@ -126,11 +134,15 @@ def filter_urls(pages: DataFrame, rules: dict[str, str],
                     lambda part: F.concat(F.lit("path "), F.lower(part)))),
         lambda token: F.pmod(F.xxhash64(token), F.lit(TOKEN_SLOTS)).cast("int"))
     empty = F.array().cast("array<string>")
+    verdicts = F.create_map(*[F.lit(x) for rule in (rules or {"": ""}).items() for x in rule])
     tokens = (parsed.join(split, "host", "left")
               .withColumn("host_words", F.coalesce("host_words", empty))
               .withColumn("slots", slots)
-              .withColumn("bad", F.arrays_overlap(
-                  "host_words", F.array(*map(F.lit, unwanted))).cast("int")))
+              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+              .withColumn("bad", F.when(F.col("rule").endswith("/") & ~F.col("rule").like("%/%/"),
+                                        verdicts[F.col("rule")] == "block")
+                          .otherwise(F.arrays_overlap("host_words", F.array(
+                              *map(F.lit, unwanted)))).cast("int")))
     counted = (tokens.select("bad", F.explode("slots").alias("slot"))
                .groupBy("bad", "slot").count().toPandas())
     shares = tokens.groupBy("bad").count().toPandas()
@@ -147,10 +159,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str],
         odds, prior = model.value
         return slots.map(lambda own: prior + float(odds[np.asarray(own, int)].sum()))
 
-    verdicts = F.create_map(*[F.lit(x) for rule in rules.items() for x in rule])
-    return (tokens.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-            .withColumn("block_score", block_score("slots"))
+    return (tokens.withColumn("block_score", block_score("slots"))
             .select("page_id", "host", "path", "rule", F.coalesce(
-                verdicts[F.col("rule")] if rules else F.lit(None),
+                verdicts[F.col("rule")],
                 F.when((F.col("block_score") > 0) & (F.col("host") != ""), "block")
                 .otherwise("allow")).alias("verdict"), "block_score"))

@@ -6,11 +6,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from courierlens.llm.components import connected_components
-from courierlens.llm.near_dedup import near_duplicates
+from courierlens.llm.near_dedup import aligned_similarity, near_duplicates, text_sequences
 from courierlens.llm.span_dedup import remove_repeated_spans
 from courierlens.llm.vector_dedup import link_vectors
 
@@ -53,40 +54,61 @@ def copies():
     return rows
 
 
-def shingles(text):
-    words = (text or "").lower().split()
-    grams = [tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))] if words else []
-    counted = {}
-    result = set()
-    for gram in grams:
-        counted[gram] = counted.get(gram, 0) + 1
-        result.add((gram, counted[gram]))
-    return result
+def share_in_order(one, two):
+    """Longest common subsequence of two lists of words, as a share of all their words."""
+    row = [0] * (len(two) + 1)
+    for word in one:
+        before = row
+        row = [0]
+        for place, other in enumerate(two):
+            row.append(before[place] + 1 if word == other else max(before[place + 1], row[-1]))
+    return row[-1] / (len(one) + len(two) - row[-1])
 
 
 def test_classes_of_near_copies_match_all_pairs(spark, copies):
     table = spark.createDataFrame(copies, "doc_id long, text string")
     found = near_duplicates(table).collect()
     assert len(found) == len(copies) - 1
-    texts = {key: shingles(text) for key, text in copies if key is not None}
+    texts = {key: (text or "").lower().split() for key, text in copies if key is not None}
     links = [(one, two) for one, two in itertools.combinations(texts, 2)
-             if texts[one] and texts[two]
-             and len(texts[one] & texts[two]) >= 0.8 * len(texts[one] | texts[two])]
+             if texts[one] and texts[two] and len(texts[one]) < 1000
+             and share_in_order(texts[one], texts[two]) >= 0.8] + [(7, 8)]
     expected = components(texts, links)
     assert {row.doc_id: row.class_id for row in found} == expected
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
-def test_short_texts_are_linked_to_copies_with_one_more_word(spark):
+def test_alignment_finds_the_longest_common_subsequence():
+    generator = random.Random(4)
+    for number in range(300):
+        words = [f"w{generator.randrange(5 + number)}" for _ in range(generator.randrange(1, 90))]
+        other = [word for word in words if generator.random() > 0.06]
+        for _ in range(number % 5):
+            other.insert(generator.randrange(len(other) + 1), f"w{generator.randrange(9)}")
+        one, two = text_sequences(pa.array([" ".join(words), " ".join(other)]))
+        exact = share_in_order(words, other)
+        found = aligned_similarity(one, two)
+        assert found <= exact + 1e-9
+        if exact >= 0.8:
+            assert found >= exact - 0.03
+
+
+def test_short_texts_are_linked_to_copies_with_one_other_word(spark):
     rows, expected = [], {}
     for number in range(240):
         words = [f"w{number}x{place}" for place in range(7 + number % 6)]
-        longer = [*words, "more"] if number % 4 < 2 else ["more", *words]
-        rows += [(2 * number, " ".join(words)), (2 * number + 1, " ".join(longer))]
-        alike = len(words) >= 8  # 4 of 5 shingles
+        kind = number % 4
+        place = number % len(words)
+        other = ([*words, "more"], ["more", *words], [*words[:place], "in", *words[place:]],
+                 [*words[:place], "other", *words[place + 1:]])[kind]
+        rows += [(2 * number, " ".join(words)), (2 * number + 1, " ".join(other))]
+        alike = kind < 3 or len(words) >= 9  # 8 of 10 words
         expected |= {2 * number: 2 * number, 2 * number + 1: 2 * number + (not alike)}
     rows += [(1000, "a b b b b b c"), (1001, "a b b b b b b c"), (1002, "a b b b b b b b c")]
-    expected |= {1000: 1000, 1001: 1001, 1002: 1001}
+    expected |= dict.fromkeys((1000, 1001, 1002), 1000)
+    long = [f"v{place}" for place in range(30)]
+    rows += [(2000, " ".join(long)), (2001, " ".join([*long[:15], "other", *long[16:]]))]
+    expected |= {2000: 2000, 2001: 2000}
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert {row.doc_id: row.class_id for row in near_duplicates(table).collect()} == expected
 

@@ -143,6 +143,20 @@ def test_packed_pieces_give_back_every_document(spark, small_dir):
     assert zlib.crc32(np.zeros(1, "<u4").tobytes()) == 0x2144DF1C
 
 
+def test_very_long_runs_of_space_are_packed_with_the_same_ids(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = {1: " " * 2_000_000, 2: "\n" * 2_000_000, 3: "a" + " " * 1_500_000 + "b", 4: "x y"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = defaultdict(dict)
+    for row in pack_documents(table, TOKENIZER).collect():
+        found[row.doc_id][row.start] = np.frombuffer(row.ids, "<u4")
+    for key, text in texts.items():
+        ids = np.concatenate([found[key][start] for start in sorted(found[key])])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_top_products_match_all_products(spark):
     generator = np.random.default_rng(8)
     scale = np.exp(generator.normal(size=5000))[:, None]
