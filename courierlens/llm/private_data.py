@@ -220,36 +220,37 @@ def train_candidates(documents: DataFrame, precision: float = PRECISION) -> Cand
     return model
 
 
-def _chosen(zone: Column, model: CandidateModel | None) -> Column:
-    """Accepted matches of a zone, and the candidates that beat all they overlap."""
-    fixed = F.filter(zone, lambda x: x["accepted"])
+def _span(x: Column, kind: Column, score: Column) -> Column:
+    return F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"),
+                    score.alias("score"))
 
-    def span(x: Column, kind: Column, score: Column) -> Column:
-        return F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"),
-                        score.alias("score"))
 
-    kept = F.transform(fixed, lambda x: span(x, x["kind"], F.lit(2.0)))
+def _judged(zone: Column, model: CandidateModel | None) -> Column:
+    """Accepted matches of a zone, with a score of 2, and what the model selects."""
+    kept = F.transform(F.filter(zone, lambda x: x["accepted"]),
+                       lambda x: _span(x, x["kind"], F.lit(2.0)))
     if model is None:
         return kept
-    proposed = F.filter(
-        F.transform(F.filter(zone, lambda x: ~x["fixed"]),
-                    lambda x: let(model.score(x), lambda score: span(x, F.when(
-                        model.selected(x, score), "learned"), score))),
-        lambda x: x["kind"].isNotNull())
+    proposed = F.transform(F.filter(zone, lambda x: ~x["fixed"]), lambda x: let(
+        model.score(x), lambda score: _span(x, F.when(model.selected(x, score), "learned"), score)))
+    return F.concat(kept, F.array_distinct(F.filter(proposed, lambda x: x["kind"].isNotNull())))
 
+
+def _without_overlaps(spans: Column) -> Column:
+    """All matches, and the selected candidates that beat whatever they overlap."""
     def better(one: Column, two: Column) -> Column:
         def rank(x: Column) -> Column:
             return F.struct(x["score"], x["start"] - x["end"], -x["start"])
         return rank(one) > rank(two)
 
-    def free(spans: Column) -> Column:
-        return F.filter(spans, lambda x, place: (x["score"] > 1) | ~F.exists(
-            F.slice(spans, F.greatest(place - NEIGHBOURS, F.lit(0)) + 1, F.lit(2 * NEIGHBOURS + 1)),
+    ends = running(F.transform(spans, lambda x: F.when(x["score"] > 1, x["end"]).otherwise(0)),
+                   F.greatest)
+    return let(ends, lambda ends: F.filter(spans, lambda x, place: (x["score"] > 1) | (
+        (x["start"] >= F.get(ends, place)) & ~F.exists(
+            F.slice(spans, F.greatest(place - NEIGHBOURS, F.lit(0)) + 1,
+                    F.lit(2 * NEIGHBOURS + 1)),
             lambda other: (other["start"] < x["end"]) & (x["start"] < other["end"])
-            & better(other, x)))
-
-    return F.when(F.size(proposed) == 0, kept).otherwise(
-        let(F.array_sort(F.concat(kept, F.array_distinct(proposed))), free))
+            & better(other, x)))))
 
 
 def _redacted(text: Column, spans: Column, replacement: str) -> Column:
@@ -291,9 +292,10 @@ def find_private_data(documents: DataFrame, model: CandidateModel | None,
     and empty texts have none and stay as they are; repeated rows are searched each.
     """
     def spans(zones: Column) -> Column:
-        chosen = F.flatten(F.transform(zones, lambda zone: _chosen(zone, model)))
-        return F.array_sort(F.transform(chosen, lambda x: F.struct(
-            x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))))
+        judged = F.array_sort(F.flatten(F.transform(zones, lambda zone: _judged(zone, model))))
+        chosen = judged if model is None else let(judged, _without_overlaps)
+        return F.transform(chosen, lambda x: F.struct(
+            x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
 
     found = documents.select(F.struct("*").alias("row"), F.coalesce(
         let(candidates(F.col("text")), spans), F.array()).alias("private_data"))
