@@ -64,6 +64,18 @@ def build_pipeline(scaling: Scaling, label_mean: float, max_iter: int, max_depth
     return Pipeline(stages=[prep, assemble, boost, finish])
 
 
+def fit(rows: DataFrame, n_rows: int, seed: int = SEED, max_iter: int = 100, max_depth: int = 3,
+        learning_rate: float = 0.1, max_bins: int = 256) -> tuple[PipelineModel, dict]:
+    """The model of the ``n_rows`` given rows, and its scaling and mean label."""
+    scaling = fit_scaling(rows, NUMERIC)
+    label_mean = float(rows.agg(F.avg(LABEL)).first()[0] or 0.0)
+    pipeline = build_pipeline(scaling, label_mean, max_iter, max_depth, learning_rate,
+                              max_bins, seed)
+    model = pipeline.fit(right_sized(rows, n_rows).withColumn(
+        "_eta_residual", F.col(LABEL) - F.lit(label_mean)))
+    return model, {"scaling": scaling, "label_mean": label_mean}
+
+
 def train(features: DataFrame, seed: int = SEED, max_iter: int = 100, max_depth: int = 3,
           learning_rate: float = 0.1, max_bins: int = 256) -> TrainResult:
     """Fit on the training orders of the split and evaluate on its test orders.
@@ -72,20 +84,16 @@ def train(features: DataFrame, seed: int = SEED, max_iter: int = 100, max_depth:
     """
     split = eta_split(features, seed).persist()
     train_rows = split.where(~F.col("is_test"))
-    scaling = fit_scaling(train_rows, NUMERIC)
     counts = split.agg(F.count_if(~F.col("is_test")).alias("n_train"),
                        F.count_if(F.col("is_test")).alias("n_test")).first()
-    label_mean = float(train_rows.agg(F.avg(LABEL)).first()[0] or 0.0)
-    pipeline = build_pipeline(scaling, label_mean, max_iter, max_depth, learning_rate,
-                              max_bins, seed)
-    fit_rows = right_sized(train_rows, int(counts["n_train"]))
-    model = pipeline.fit(fit_rows.withColumn("_eta_residual", F.col(LABEL) - F.lit(label_mean)))
+    model, extras = fit(train_rows, int(counts["n_train"]), seed, max_iter, max_depth,
+                        learning_rate, max_bins)
     holdout = holdout_predictions(model, split)
     m = regression_metrics(holdout, "actual", "predicted").first()
     split.unpersist()
     metrics = {"n_train": int(counts["n_train"]), "n_test": int(counts["n_test"]),
                "mae": m["mae"], "r2": m["r2"]}
-    return TrainResult(model, metrics, holdout, {"scaling": scaling, "label_mean": label_mean})
+    return TrainResult(model, metrics, holdout, extras)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ aggregation before their shuffle, so a hot key costs one row per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +31,15 @@ RIDER_FEATURE_COLUMNS = ["rider_id", "avg_speed_kmph", "experience_months",
 
 
 def eta_features(orders: DataFrame, riders: DataFrame, users: DataFrame,
-                 current: bool = False) -> DataFrame:
+                 current: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """Each current order with its rider's speed and its customer's loyalty.
 
     ``orders`` is the raw order table unless ``current`` says it already holds
     one row per order. Unmatched or null keys leave the added column null; the
-    order is kept and nothing is filled.
+    order is kept and nothing is filled. ``extra`` names order columns to add.
     """
     base = orders.select("order_id", "user_id", "delivery_partner_id", "distance_km",
-                         "traffic_level", "order_value", "delivery_time_minutes",
+                         "traffic_level", "order_value", "delivery_time_minutes", *extra,
                          *([] if current else ["updated_at"]))
     if not current:
         base = current_orders(base, [c for c in base.columns if c != "updated_at"])
@@ -45,7 +47,7 @@ def eta_features(orders: DataFrame, riders: DataFrame, users: DataFrame,
     loyalty = unique_users(users, ["loyalty_score"])
     return (base.join(speed, "delivery_partner_id", "left")
             .join(loyalty, "user_id", "left")
-            .select(*ETA_COLUMNS))
+            .select(*ETA_COLUMNS, *extra))
 
 
 def user_order_stats(orders: DataFrame, current: bool = False) -> DataFrame:

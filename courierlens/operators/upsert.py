@@ -4,8 +4,9 @@ The current table is Parquet partitioned by ranges of ``order_id``. Ids grow wit
 time, so a batch of recent orders touches few ranges. A merge rewrites only the
 buckets its rows touch: it reads those buckets, keeps per order the version with the
 greatest ``updated_at`` across old and new rows, writes the result to a folder beside
-the table, and then replaces the buckets from there. A merge that stops while it
-replaces buckets is finished from that folder by the next merge or read.
+the table, and then replaces the buckets from there. While buckets are replaced, and after
+a merge that stopped meanwhile, readers take those buckets from that folder; only the next
+merge finishes the replacement.
 
 Latest-wins is idempotent and order-free: merging the same rows again, or in any
 batching or order, gives the same table, so a replayed stream batch is harmless.
@@ -54,11 +55,10 @@ def _replace_buckets(spark: SparkSession, path: str, schema: StructType) -> Data
     return merged
 
 
-def _finish_merge(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Finish a merge that wrote all of its rows but stopped before the end."""
-    if (path_exists(spark, f"{path}_merged/_SUCCESS")
-            and not path_exists(spark, f"{path}_merged/_REPLACED")):
-        _replace_buckets(spark, path, schema)
+def _replacing(spark: SparkSession, path: str) -> bool:
+    """Whether merged rows wait beside the table for their buckets to be replaced."""
+    return (path_exists(spark, f"{path}_merged/_SUCCESS")
+            and not path_exists(spark, f"{path}_merged/_REPLACED"))
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
@@ -72,7 +72,8 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
     """
     columns = updates.columns
     schema = _with(updates.schema, BUCKET, IntegerType())
-    _finish_merge(spark, path, schema)
+    if _replacing(spark, path):
+        _replace_buckets(spark, path, schema)
     merged = latest_version(updates.where(F.col(key).isNotNull()), key, version)
     merged = merged.withColumn(BUCKET, bucket_of(key, width))
     existing = read_existing(spark, path, schema)
@@ -85,10 +86,18 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str,
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current table without its bucket column; empty if nothing was merged yet."""
+    """The current table without its bucket column; empty if nothing was merged yet.
+
+    Reading changes no file, so it can go on beside a merge that replaces buckets.
+    """
     stored = _with(schema, BUCKET, IntegerType())
-    _finish_merge(spark, path, stored)
     found = read_existing(spark, path, stored)
+    if _replacing(spark, path):
+        merged = spark.read.schema(stored).parquet(f"{path}_merged")
+        if found is not None:
+            replaced = [row[0] for row in merged.select(BUCKET).distinct().collect()]
+            merged = merged.unionByName(found.where(~F.col(BUCKET).isin(replaced)))
+        found = merged
     return spark.createDataFrame([], schema) if found is None else found.drop(BUCKET)
 
 

@@ -10,9 +10,11 @@ versions already loaded, so a rerun adds nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from courierlens.functions.expressions import utc_date
 from courierlens.operators.upsert import (insert_absent, merge_latest, read_current,
@@ -76,6 +78,51 @@ def ingest_history(spark: SparkSession, source: str, out: str, quarantine: str,
     return read_inserted(spark, out, TABLES["delivery_orders"], "updated_date")
 
 
+def control_totals(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: ``table_name, column_name, rows, nulls, text_length, total``.
+
+    ``text_length`` is the number of characters of a text column, ``total`` the sum of a
+    numeric one without NaN; each is null for other columns. One pass over the table.
+    """
+    def totals(field):
+        column = F.col(field.name)
+        text = F.coalesce(F.sum(F.length(column)), F.lit(0))
+        if isinstance(field.dataType, IntegralType):
+            number = F.coalesce(F.sum(column.cast("decimal(20)")).cast("double"), F.lit(0.0))
+        else:
+            number = F.coalesce(F.sum(F.when(~F.isnan(column), column)), F.lit(0.0))
+        is_text = isinstance(field.dataType, StringType)
+        is_number = isinstance(field.dataType, NumericType)
+        return F.struct(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+            F.count("*").alias("rows"), F.count_if(column.isNull()).alias("nulls"),
+            (text if is_text else F.lit(None)).cast("long").alias("text_length"),
+            (number if is_number else F.lit(None)).cast("double").alias("total"))
+
+    return table.agg(F.array(*map(totals, table.schema)).alias("totals")).select(
+        F.inline("totals"))
+
+
+def import_csv(spark: SparkSession, sources: dict[str, str], targets: dict[str, str]) -> DataFrame:
+    """Load raw tables from CSV files into typed tables; report control totals.
+
+    ``sources`` and ``targets`` map table names to the CSV files and to the Parquet tables
+    that they replace. All rows are kept as they are. Every table is read in full before
+    the first older one is replaced, so a file with a missing, extra or misplaced column,
+    or a value of another type, fails the job and leaves all tables as they were.
+    """
+    for name, path in sources.items():
+        read_csv_table(spark, path, name).write.mode("overwrite").parquet(
+            f"{targets[name]}_loading")
+    reports = []
+    for name in sources:
+        loaded = spark.read.schema(TABLES[name]).parquet(f"{targets[name]}_loading")
+        loaded.write.mode("overwrite").parquet(targets[name])
+        reports.append(control_totals(
+            spark.read.schema(TABLES[name]).parquet(targets[name]), name))
+    return reduce(DataFrame.unionAll, reports)
+
+
 # ------------------------------------------------------------ jobs
 
 def _snapshot(spark: SparkSession, data_dir: str, name: str, table: str,

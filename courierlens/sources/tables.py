@@ -5,9 +5,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from courierlens.sources.schemas import TABLES
 
+_EMPTY = "\x00"  # what a quoted empty field reads as, to tell it from a missing one
+
 
 class SchemaMismatch(ValueError):
     """A file's own columns or types differ from the declared schema."""
@@ -54,16 +58,21 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read CSV files with a header under the declared schema.
 
     Quoted fields may span lines (reviews contain line breaks) and a doubled
-    quote inside a quoted field is an escaped quote. The literal text ``NA`` is
-    kept as text, not read as missing.
+    quote inside a quoted field is an escaped quote. An unquoted empty field is null, a
+    quoted one the empty string. The literal text ``NA`` is kept as text, not read as
+    missing. A file whose header differs, or a value of another type, fails the read.
     """
-    return (spark.read.schema(TABLES[name])
+    rows = (spark.read.schema(TABLES[name])
             .option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)  # the header must name the columns in order
+            .option("emptyValue", _EMPTY)
             .csv(path))
+    return rows.select(*[
+        F.when(F.col(field.name) == _EMPTY, "").otherwise(F.col(field.name)).alias(field.name)
+        if isinstance(field.dataType, StringType) else field.name for field in TABLES[name]])
 
 
 class Tables:

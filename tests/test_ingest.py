@@ -125,7 +125,9 @@ def test_a_merge_that_stopped_while_replacing_buckets_is_finished(spark, tmp_pat
         with pytest.raises(KeyboardInterrupt):
             merge_latest(spark, newer, path)
     want = latest_version(orders.dropna(subset=["order_id"]))
+    before = sorted(file.stat().st_mtime_ns for file in tmp_path.rglob("*"))
     found = read_current(spark, path, orders.schema)
     assert found.count() == want.count() and found.exceptAll(want).isEmpty()
+    assert before == sorted(file.stat().st_mtime_ns for file in tmp_path.rglob("*"))
     merge_latest(spark, newer, path)
     assert read_current(spark, path, orders.schema).exceptAll(want).isEmpty()
