@@ -100,8 +100,8 @@ def _count(reached, step: int, shards: int):
     return count
 
 
-def _spell(frequent):
-    """The phrases that are likely to be frequent, as texts; once for each task."""
+def _spell(frequent, wanted):
+    """The phrases that are likely to be wanted, as texts; once for each task."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in text_slices(batches):
@@ -111,7 +111,7 @@ def _spell(frequent):
                 [pa.array(new[0].view(np.int64)), part.lang_names,
                  pa.array([""] * len(part.salts), pa.string())], ["key", "lang", "phrase"])
             for words, first, keys, _ in part.lengths(frequent.value):
-                likely = frequent.value[slot_of(keys, len(frequent.value))] < NEVER
+                likely = wanted.value[slot_of(keys, len(wanted.value))]
                 found, places = np.unique(keys[likely], return_index=True)
                 fresh = ~np.isin(found, seen, assume_unique=True)
                 found, first = found[fresh], first[likely][places[fresh]]
@@ -179,16 +179,20 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT, shards: int =
         if new.any():
             reached[new] = last = step
 
-    reached = np.where(_slots(counts, slots), 0, NEVER).astype(np.uint8)
-    spelled = (texts.select("lang", "text")
-               .mapInArrow(_spell(spark.sparkContext.broadcast(reached)),
-                           "key long, lang string, phrase string")
-               .groupBy("key")
-               .agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase")))
-    counts.join(spelled, "key").select(
-        "lang", "phrase", (F.col("tag") % 8).cast("int").alias("words"), "n",
-    ).write.parquet(f"{folder}/phrases")
-    return spark.read.parquet(f"{folder}/phrases")
+    frequent = spark.sparkContext.broadcast(
+        np.where(_slots(counts, slots), 0, NEVER).astype(np.uint8))
+    stored = "key long, tag short, n long, lang string, phrase string"
+    left, paths = counts, [f"{folder}/phrases/{shard}" for shard in range(shards)]
+    for shard, path in enumerate(paths):  # the first shard has nearly all frequent phrases
+        wanted = spark.sparkContext.broadcast(_slots(left, slots))
+        spelled = (texts.where(F.col("shard") == shard).select("lang", "text")
+                   .mapInArrow(_spell(frequent, wanted), "key long, lang string, phrase string")
+                   .groupBy("key")
+                   .agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase")))
+        left.join(spelled, "key").write.parquet(path)
+        left = left.join(spark.read.schema(stored).parquet(path).select("key"), "key", "left_anti")
+    return spark.read.schema(stored).parquet(*paths).select(
+        "lang", "phrase", (F.col("tag") % 8).cast("int").alias("words"), "n")
 
 
 def score_phrases(counts: DataFrame, most: int) -> DataFrame:
