@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 SKETCHES = 32
 SKETCH_SHINGLES = 5
 FEW_WORDS = range(4, 21)  # near copies of up to 17 words differ by one word at most
+HUBS = 8  # members that a text of a large group is compared with first
+FEW_OTHERS = 64  # texts that are compared one by one, without looking up shared shingles
 GAP_WORDS = 4096  # words between shared shingles that are aligned at once
 BLOCK_WORDS = 1_000_000  # words that one comparison holds in memory at most, twice
 
@@ -178,6 +180,9 @@ def aligned_similarity(one: TextSequence, two: TextSequence) -> float:
     near = np.abs(left - right) <= (1 - SIMILARITY) * max(sizes) + 1
     order = np.argsort(left[near])
     left, right = left[near][order], right[near][order]
+    # One edited word takes a few shingles, so near copies share half of them or more.
+    if len(left) < min(len(one.shingles), len(two.shingles)) / 2 - SHINGLE_WORDS:
+        return 0.0
     if len(right):
         chain = increasing(right)
         left, right = left[chain], right[chain]
@@ -211,25 +216,29 @@ def link_group(sequences: list[TextSequence]) -> np.ndarray:
         low, high = sorted((sets[one], sets[two]))
         sets[sets == high] = low
 
+    hubs = [0]  # items that others were linked to, the latest last
     for item in range(1, len(sequences)):
         before = sets[:item]
-        if aligned_similarity(sequences[sets[item - 1]], sequences[item]) >= SIMILARITY:
-            unite(item - 1, item)
-        if np.all(before == sets[item]):
-            continue
-        if places is None:
-            _, labels = np.unique(np.concatenate([s.shingles for s in sequences]),
-                                  return_inverse=True)
-            order = np.argsort(labels, kind="stable")
-            owners = np.repeat(np.arange(len(sequences)), sizes)[order]
-            places = np.searchsorted(labels[order], np.arange(labels.max() + 2))
-            bounds = np.cumsum(np.concatenate([[0], sizes]))
-        own = labels[bounds[item]:bounds[item + 1]]
-        shared = np.bincount(np.concatenate([owners[places[x]:places[x + 1]] for x in own]),
-                             minlength=len(sequences))[:item]
-        # One edited word takes a few shingles, so near copies share half of them or more.
-        alike = shared >= np.minimum(sizes[:item], sizes[item]) / 2 - SHINGLE_WORDS
-        for other in np.flatnonzero(alike & (before != sets[item])):
+        for hub in reversed(hubs):
+            if aligned_similarity(sequences[hub], sequences[item]) >= SIMILARITY:
+                unite(hub, item)
+                break
+        else:
+            hubs = [*hubs[-HUBS + 1:], item]
+        others = np.flatnonzero(before != sets[item])
+        if len(others) > FEW_OTHERS:
+            if places is None:
+                _, labels = np.unique(np.concatenate([s.shingles for s in sequences]),
+                                      return_inverse=True)
+                order = np.argsort(labels, kind="stable")
+                owners = np.repeat(np.arange(len(sequences)), sizes)[order]
+                places = np.searchsorted(labels[order], np.arange(labels.max() + 2))
+                bounds = np.cumsum(np.concatenate([[0], sizes]))
+            own = labels[bounds[item]:bounds[item + 1]]
+            shared = np.bincount(np.concatenate([owners[places[x]:places[x + 1]] for x in own]),
+                                 minlength=len(sequences))[others]
+            others = others[shared >= np.minimum(sizes[others], sizes[item]) / 2 - SHINGLE_WORDS]
+        for other in others:
             if (sets[other] != sets[item] and aligned_similarity(
                     sequences[other], sequences[item]) >= SIMILARITY):
                 unite(other, item)
