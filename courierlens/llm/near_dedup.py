@@ -45,6 +45,21 @@ class TextSequence(NamedTuple):
     shingles: np.ndarray
 
 
+def all_different(hashes: np.ndarray) -> np.ndarray:
+    """The same hashes; those that occur again also carry the number of the occurrence."""
+    order = np.argsort(hashes, kind="stable")
+    ranked = hashes[order]
+    new = np.ones(len(ranked), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    if new.all():
+        return hashes
+    place = np.arange(len(ranked))
+    number = place - np.maximum.accumulate(np.where(new, place, 0))
+    found = np.empty_like(hashes)
+    found[order] = np.where(number, mix(ranked + number.astype(np.uint64) * _OCCURRENCE), ranked)
+    return found
+
+
 def text_sequences(texts: pa.Array) -> list[TextSequence]:
     """Word and shingle hashes of each text in order.
 
@@ -61,17 +76,7 @@ def text_sequences(texts: pa.Array) -> list[TextSequence]:
             continue
         starts = np.arange(first, max(first + 1, last - SHINGLE_WORDS + 1))
         hashes = range_hashes(sums, starts, np.minimum(starts + SHINGLE_WORDS, last))
-        order = np.argsort(hashes, kind="stable")
-        ranked = hashes[order]
-        again = np.flatnonzero(ranked[1:] == ranked[:-1]) + 1
-        if len(again):
-            place = np.arange(len(ranked))
-            new = np.ones(len(ranked), bool)
-            new[again] = False
-            number = place - np.maximum.accumulate(np.where(new, place, 0))
-            hashes[order] = np.where(number, mix(ranked + number.astype(np.uint64) * _OCCURRENCE),
-                                     ranked)
-        sequences.append(TextSequence(own, hashes))
+        sequences.append(TextSequence(own, all_different(hashes)))
     return sequences
 
 
@@ -212,6 +217,15 @@ def link_group(sequences: list[TextSequence]) -> np.ndarray:
     sizes = np.array([len(s.shingles) for s in sequences])
     places = None
 
+    bags = [all_different(s.words) for s in sequences]
+
+    def alike(one: int, two: int) -> bool:
+        """Texts can't share more words in order than they share at all."""
+        both = len(bags[one]) + len(bags[two])
+        shared = both - len(np.unique(np.concatenate([bags[one], bags[two]])))
+        return (shared >= SIMILARITY * (both - shared)
+                and aligned_similarity(sequences[one], sequences[two]) >= SIMILARITY)
+
     def unite(one: int, two: int) -> None:
         low, high = sorted((sets[one], sets[two]))
         sets[sets == high] = low
@@ -220,11 +234,13 @@ def link_group(sequences: list[TextSequence]) -> np.ndarray:
     for item in range(1, len(sequences)):
         before = sets[:item]
         for hub in reversed(hubs):
-            if aligned_similarity(sequences[hub], sequences[item]) >= SIMILARITY:
+            if alike(hub, item):
                 unite(hub, item)
+                hubs.remove(hub)
+                hubs.append(hub)
                 break
         else:
-            hubs = [*hubs[-HUBS + 1:], item]
+            hubs = [item, *hubs[-HUBS + 1:]]
         others = np.flatnonzero(before != sets[item])
         if len(others) > FEW_OTHERS:
             if places is None:
@@ -239,8 +255,7 @@ def link_group(sequences: list[TextSequence]) -> np.ndarray:
                                  minlength=len(sequences))[others]
             others = others[shared >= np.minimum(sizes[others], sizes[item]) / 2 - SHINGLE_WORDS]
         for other in others:
-            if (sets[other] != sets[item] and aligned_similarity(
-                    sequences[other], sequences[item]) >= SIMILARITY):
+            if sets[other] != sets[item] and alike(other, item):
                 unite(other, item)
     return sets
 
