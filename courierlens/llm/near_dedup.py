@@ -217,14 +217,24 @@ def link_group(sequences: list[TextSequence]) -> np.ndarray:
     sizes = np.array([len(s.shingles) for s in sequences])
     places = None
 
-    bags = [all_different(s.words) for s in sequences]
-
-    def alike(one: int, two: int) -> bool:
-        """Texts can't share more words in order than they share at all."""
-        both = len(bags[one]) + len(bags[two])
-        shared = both - len(np.unique(np.concatenate([bags[one], bags[two]])))
-        return (shared >= SIMILARITY * (both - shared)
-                and aligned_similarity(sequences[one], sequences[two]) >= SIMILARITY)
+    _, words = np.unique(np.concatenate([all_different(s.words) for s in sequences]),
+                         return_inverse=True)
+    lengths = np.array([len(s.words) for s in sequences])
+    bags = np.split(words, np.cumsum(lengths)[:-1])
+    in_item = np.zeros(words.max(initial=0) + 1, bool)
+
+    def alike(others: np.ndarray) -> np.ndarray:
+        """Those that share enough words with the item in any order; no others can in order."""
+        others = others[lengths[others] > 0]
+        if not len(others):
+            return others
+        starts = np.cumsum(lengths[others]) - lengths[others]
+        shared = np.add.reduceat(in_item[np.concatenate([bags[x] for x in others])], starts,
+                                 dtype=np.int64)
+        return others[shared >= SIMILARITY * (lengths[others] + lengths[item] - shared)]
+
+    def linked(other: int) -> bool:
+        return aligned_similarity(sequences[other], sequences[item]) >= SIMILARITY
 
     def unite(one: int, two: int) -> None:
         low, high = sorted((sets[one], sets[two]))
@@ -233,8 +243,9 @@ def link_group(sequences: list[TextSequence]) -> np.ndarray:
     hubs = [0]  # items that others were linked to, the latest last
     for item in range(1, len(sequences)):
         before = sets[:item]
-        for hub in reversed(hubs):
-            if alike(hub, item):
+        in_item[bags[item]] = True
+        for hub in alike(np.array(hubs[::-1])).tolist():
+            if linked(hub):
                 unite(hub, item)
                 hubs.remove(hub)
                 hubs.append(hub)
@@ -251,12 +262,15 @@ def link_group(sequences: list[TextSequence]) -> np.ndarray:
                 places = np.searchsorted(labels[order], np.arange(labels.max() + 2))
                 bounds = np.cumsum(np.concatenate([[0], sizes]))
             own = labels[bounds[item]:bounds[item + 1]]
-            shared = np.bincount(np.concatenate([owners[places[x]:places[x + 1]] for x in own]),
-                                 minlength=len(sequences))[others]
-            others = others[shared >= np.minimum(sizes[others], sizes[item]) / 2 - SHINGLE_WORDS]
-        for other in others:
-            if sets[other] != sets[item] and alike(other, item):
+            if (places[own + 1] - places[own]).sum() < lengths[others].sum():
+                shared = np.bincount(np.concatenate([owners[places[x]:places[x + 1]] for x in own]),
+                                     minlength=len(sequences))[others]
+                others = others[
+                    shared >= np.minimum(sizes[others], sizes[item]) / 2 - SHINGLE_WORDS]
+        for other in alike(others):
+            if sets[other] != sets[item] and linked(other):
                 unite(other, item)
+        in_item[bags[item]] = False
     return sets
 
 
