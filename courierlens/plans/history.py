@@ -151,6 +151,38 @@ def customer_retention_of(orders: DataFrame) -> DataFrame:
     return counts.withColumn("retention", F.col("customers") / size)
 
 
+def reorder_curve_of(orders: DataFrame) -> DataFrame:
+    """``days, waiting, reordered, still_waiting``: share of waits for a customer's next
+    order that last longer than so many days (Kaplan-Meier).
+
+    Each order starts a wait. A customer's last order waits until the latest order of all
+    and counts as waiting up to then, not as lost.
+    """
+    placed = current_orders(orders, ["order_id", "user_id", "placed_at"]).select(
+        "order_id", "user_id", F.unix_micros("placed_at").alias("at"))
+    latest = placed.agg(F.max("at")).scalar()
+    known = placed.where("user_id is not null").withColumn(
+        "day", F.floor(F.col("at") / MICROS_PER_DAY))
+    later_day = Window.partitionBy("user_id").orderBy("day")
+    firsts = (known.groupBy("user_id", "day").agg(F.min("at").alias("first"))
+              .select("user_id", "day", F.lead("first").over(later_day).alias("later")))
+    same_day = Window.partitionBy("user_id", "day").orderBy("at", "order_id")
+    ends = F.coalesce("next", "later")
+    waits = (known.withColumn("next", F.lead("at").over(same_day))
+             .join(firsts, ["user_id", "day"])
+             .select(ends.isNotNull().alias("ended"),
+                     F.floor((F.coalesce(ends, latest) - F.col("at")) / MICROS_PER_DAY)
+                     .alias("days")))
+    # One row for each number of days, so these windows stay small.
+    counts = waits.groupBy("days").agg(F.count("*").alias("n"),
+                                       F.count_if("ended").alias("reordered"))
+    longer = Window.orderBy(F.desc("days"))
+    return (counts.withColumn("waiting", F.sum("n").over(longer)).where("reordered > 0")
+            .select("days", "waiting", "reordered",
+                    F.product(1 - F.col("reordered") / F.col("waiting"))
+                    .over(Window.orderBy("days")).alias("still_waiting")))
+
+
 # ------------------------------------------------------------ jobs
 
 def quote_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +205,8 @@ def rider_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of customers by the month of their first order."""
     return customer_retention_of(Tables(spark, data_dir).orders)
+
+
+def reorder_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers take to order again, to see when one counts as lost."""
+    return reorder_curve_of(Tables(spark, data_dir).orders)

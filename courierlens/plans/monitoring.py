@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from courierlens.functions.expressions import (TRAFFIC_LEVELS, UNKNOWN_TRAFFIC,
                                                first_failed_check, traffic_level)
-from courierlens.ml import eta, segments
-from courierlens.ml.common import save_model
+from courierlens.ml import eta, forests, segments
+from courierlens.ml.common import load_model, save_model
 from courierlens.operators import features as feat
 from courierlens.operators.dedupe import unique_requests
 from courierlens.operators.metrics import regression_metrics
@@ -23,16 +23,15 @@ RANGES = 256  # value ranges that running counts are worked out in
 DAY = 86_400_000_000  # microseconds
 
 
-def largest_gaps(values: DataFrame) -> DataFrame:
-    """``feature, orders, requests, distance``: the greatest difference, over all x, between
-    the shares of either side's values that are at most x.
+def running_counts(values: DataFrame, sides: tuple[str, str]) -> DataFrame:
+    """``feature, value`` and for each side how many of its values are equal, at most as
+    large (``_through``) and there in all (``_all``).
 
-    ``values`` has ``feature``, ``value`` and ``orders`` and ``requests``, how often each
-    side has the value. Equal values are counted first. Running counts are worked out
-    within ranges that hold about equally many different values, and continue from the
-    totals of the ranges before, so no task sorts a whole feature.
+    ``values`` has ``feature``, ``value`` and the columns ``sides``, how often each side has
+    the value; nulls and NaN are left out. Equal values are counted first. Running counts are
+    worked out within ranges that hold about equally many different values, and continue from
+    the totals of the ranges before, so no task sorts a whole feature.
     """
-    sides = ("orders", "requests")
     counts = (values.where(F.col("value").isNotNull() & ~F.isnan("value"))
               .groupBy("feature", "value").agg(*[F.sum(side).alias(side) for side in sides]))
     bounds = counts.groupBy("feature").agg(F.percentile_approx(
@@ -49,14 +48,62 @@ def largest_gaps(values: DataFrame) -> DataFrame:
         *[F.sum(side).over(whole).alias(f"{side}_all") for side in sides])
     within = Window.partitionBy("feature", "place").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    shares = [(F.col(f"{side}_before") + F.sum(side).over(within))
-              / F.nullif(F.col(f"{side}_all"), F.lit(0)) for side in sides]
-    return (placed.join(ranges, ["feature", "place"])
-            .select("feature", *[f"{side}_all" for side in sides],
-                    F.abs(shares[0] - shares[1]).alias("gap"))
-            .groupBy("feature").agg(
-                *[F.max(f"{side}_all").cast("long").alias(side) for side in sides],
-                F.max("gap").alias("distance")))
+    return placed.join(ranges, ["feature", "place"]).select(
+        "feature", "value", *sides, *[f"{side}_all" for side in sides],
+        *[(F.col(f"{side}_before") + F.sum(side).over(within)).alias(f"{side}_through")
+          for side in sides])
+
+
+def largest_gaps(values: DataFrame) -> DataFrame:
+    """``feature, orders, requests, distance``: the greatest difference, over all x, between
+    the shares of either side's values that are at most x.
+
+    ``values`` is as in ``running_counts``, with the sides ``orders`` and ``requests``.
+    """
+    sides = ("orders", "requests")
+    shares = [F.col(f"{side}_through") / F.nullif(F.col(f"{side}_all"), F.lit(0)) for side in sides]
+    return (running_counts(values, sides).groupBy("feature").agg(
+        *[F.max(f"{side}_all").cast("long").alias(side) for side in sides],
+        F.max(F.abs(shares[0] - shares[1])).alias("distance")))
+
+
+def rank_scores(rows: DataFrame, label: str, scores: list[str]) -> DataFrame:
+    """``score, positives, negatives, auc``: how well each column tells label 1 from the rest.
+
+    ``auc`` is the share of all pairs of a positive and a negative row in which the positive
+    one has the greater score; equal scores count one half. It comes from running counts, so
+    no pairs are formed. Null if there is no pair. Rows with a null or NaN score are left out.
+    """
+    positive = F.coalesce((F.col(label) == 1).cast("int"), F.lit(0))
+    named = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"),
+                                         F.col(name).cast("double").alias("value"))
+                                for name in scores]))
+    values = rows.select(named.alias("x"), positive.alias("positives"),
+                         (1 - positive).alias("negatives"))
+    counts = running_counts(values.select("x.*", "positives", "negatives"),
+                            ("positives", "negatives"))
+    wins = F.col("positives") * (F.col("negatives_through") - F.col("negatives") / 2)
+    pairs = F.max("positives_all").cast("double") * F.max("negatives_all")
+    found = counts.groupBy("feature").agg(
+        F.max("positives_all").alias("positives"), F.max("negatives_all").alias("negatives"),
+        (F.sum(wins) / F.nullif(pairs, F.lit(0.0))).alias("auc"))
+    names = rows.sparkSession.createDataFrame([(name,) for name in scores], "feature string")
+    return names.join(found, "feature", "left").select(
+        F.col("feature").alias("score"),
+        *[F.coalesce(side, F.lit(0)).cast("long").alias(side)
+          for side in ("positives", "negatives")], "auc")
+
+
+def high_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved high-value model ranks its test users better than any single column
+    does. A column with an ``auc`` near 1 gives the label away."""
+    model = load_model(model_path(spark, data_dir, "high_value"))
+    t = Tables(spark, data_dir)
+    split = forests.high_value_split(feat.user_features(t.users, t.orders))
+    test = forests.predict_high_value(model, split.where("is_test"))
+    return rank_scores(test, forests.HIGH_VALUE_LABEL, [
+        "age", "avg_monthly_spend", "loyalty_score", "order_count", "avg_order_value",
+        "avg_delivery_time", "high_value_probability"])
 
 
 def input_drift(orders: DataFrame, requests: DataFrame) -> DataFrame:

@@ -63,6 +63,24 @@ def test_largest_gaps_match_sorted_samples(spark):
     assert found["d"] == (3000, 2000, pytest.approx(exact))
 
 
+def test_ranking_of_scores_matches_all_pairs(spark):
+    generator = random.Random(2)
+    rows = [(1, 3.0, 1.0), (1, 5.0, 1.0), (0, 1.0, float("nan")), (0, 3.0, None), (0, 3.0, None)]
+    table = spark.createDataFrame(rows, "label long, a double, b double")
+    found = {row.score: tuple(row)[1:] for row in
+             monitoring.rank_scores(table, "label", ["a", "b"]).collect()}
+    assert found == {"a": (2, 3, pytest.approx(5 / 6)), "b": (2, 0, None)}
+    rows = [(label, round(generator.gauss(label, 2), 1))
+            for label in generator.choices((0, 1), k=1500)]
+    ones, others = (np.array([x for label, x in rows if label == side]) for side in (1, 0))
+    wins = ((ones[:, None] > others) + (ones[:, None] == others) / 2).mean()
+    table = spark.createDataFrame(rows, "label long, a double")
+    for factor in (1, 2):
+        row = monitoring.rank_scores(table.withColumn("a", F.col("a") * factor), "label", ["a"]).first()
+        assert tuple(row) == ("a", len(ones), len(others), pytest.approx(wins))
+    assert tuple(monitoring.rank_scores(table.limit(0), "label", ["a"]).first()) == ("a", 0, 0, None)
+
+
 def test_drift_of_eta_inputs(spark, odd_dir):
     found = {row.feature: row for row in monitoring.eta_input_drift(spark, odd_dir).collect()}
     assert set(found) == {"distance_km", "avg_speed_kmph", "loyalty_score", "order_value",
