@@ -65,7 +65,8 @@ class PhraseSlice:
                        + self.salts[self.langs[first]])
             yield words, first, keys, since
             own = np.full(len(self.words.starts) + 1, NEVER, np.uint8)
-            own[first] = reached[slot_of(keys, len(reached))]
+            # a slot may have been reached by another phrase, before this one was counted
+            own[first] = np.maximum(since, reached[slot_of(keys, len(reached))])
             first = first[first + words < len(self.words.starts)]
             since = np.maximum(own[first], own[first + 1])
             going = (since < NEVER) & self.joined[first + words - 1]

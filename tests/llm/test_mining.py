@@ -196,6 +196,15 @@ def test_phrases_match_plain_counts(spark):
     assert phrases.count_phrases(table.limit(0)).collect() == []
 
 
+def test_phrases_that_become_frequent_late_are_counted(spark):
+    words = [f"w{n}" for n in range(60)]
+    rows = [(" ".join([word] * 4), "en") for word in words for _ in range(40)]
+    counted = phrases.count_phrases(spark.createDataFrame(rows, "text string, lang string"),
+                                    slots=1 << 8)
+    assert {(row.phrase, row.n) for row in counted.where("words > 0").collect()} == {
+        (" ".join([word] * size), 40 * (5 - size)) for word in words for size in range(1, 5)}
+
+
 def test_digests_of_the_packed_and_personal_queries(spark, odd_dir):
     texts = {row.doc_id: row.text or "" for row in spark.read.parquet(
         f"{odd_dir}/documents.parquet").collect()}
