@@ -198,3 +198,37 @@ def test_segment_profile_counts_every_user(spark, small_dir, user_rows):
     rows = segment_profile(spark, small_dir).collect()
     assert sum(r["users"] for r in rows) == user_rows.count()
     assert all(0.0 <= r["high_value_share"] <= 1.0 for r in rows)
+
+
+def test_forests_share_the_trees_and_average_them(spark):
+    rows = spark.range(300).selectExpr(
+        "id as rider_id", "id % 17 as avg_speed_kmph", "id % 5 as experience_months",
+        "id % 7 as rider_order_count", "id % 3 as rider_avg_delivery",
+        "cast(id % 11 as double) as rating")
+    model = forests.train_rider(rows, num_trees=15, max_depth=3).model
+    grown = model.stages[2:]
+    assert len(grown) == forests.FORESTS and sum(f.getNumTrees for f in grown) == 15
+    assert len({f.toDebugString.split("\n", 1)[1] for f in grown}) == len(grown)
+    for row in forests.predict_rider(model, rows.limit(5)).join(
+            model.transform(rows), "rider_id").collect():
+        votes = sum(f.getNumTrees * row[f.getPredictionCol()] for f in grown)
+        assert row.predicted_rating == pytest.approx(votes / 15)
+
+
+def test_partitions_of_segment_training_follow_the_cores(spark):
+    most = segments.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    users = spark.range(400).selectExpr(
+        "id as user_id", "id % 50 as age", "id % 90 as avg_monthly_spend",
+        "id % 7 as loyalty_score", "id % 13 as order_count").repartition(3 * most).persist()
+    users.count()
+    spark.sparkContext.setJobGroup("segments", "segments")
+    try:
+        segments.train_segments(users)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        users.unpersist()
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks
+             for job in tracker.getJobIdsForGroup("segments")
+             for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)]
+    assert sorted(tasks)[len(tasks) // 2] <= most
