@@ -187,11 +187,10 @@ def scan_segment_counts(features: DataFrame, counts: range = range(2, 9)) -> Dat
     no two users are compared. It is 0 if all users fall into one segment.
     """
     rows = []
-    for k in counts:
-        result = segments.train_segments(features, k=k)
-        placed = segments.assign(result.model, features).select("user_id", "cluster")
+    for k, result in zip(counts, segments.train_each(features, list(counts))):
+        both = features.select("*", *result.extras["scaling"].z_columns("_z"))
         vectors = VectorAssembler(inputCols=segments.Z_COLUMNS, outputCol="vector").transform(
-            segments.standardized(features, result.extras["scaling"]).join(placed, "user_id"))
+            segments.assign(result.model, both)).select("vector", "cluster")
         silhouette = ClusteringEvaluator(
             featuresCol="vector", predictionCol="cluster", distanceMeasure="squaredEuclidean"
         ).evaluate(vectors) if len(result.extras["sizes"]) > 1 else 0.0
