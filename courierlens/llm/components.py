@@ -1,4 +1,4 @@
-"""Connected components of a large graph, as DataFrame joins."""
+"""Connected components of a large graph, as DataFrame joins, and other steps that several jobs share."""
 
 from __future__ import annotations
 
@@ -56,6 +56,19 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def used_slots(keys: DataFrame, slots: int) -> np.ndarray:
+    """Which of the ``slots`` any ``key`` falls into; a bitmap of that size is collected."""
+    place = F.col("key").bitwiseAND(F.lit(slots - 1)) + 1
+    parts = (keys.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    found = np.zeros(slots, bool)
+    for part in parts:
+        bits = np.unpackbits(np.frombuffer(part.bits, np.uint8), bitorder="little").view(bool)
+        start = (part.bucket - 1) * len(bits)
+        found[start:start + len(bits)] = bits[:slots - start]
+    return found
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a``, ``b``: long).
 

@@ -17,11 +17,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courierlens.llm.components import connected_components, cut_lineage
+from courierlens.llm.components import connected_components, cut_lineage, used_slots
 from courierlens.llm.text import mix, range_hashes, running_sums, split_words, text_slices
 
 SHINGLE_WORDS = 3
@@ -33,6 +34,7 @@ HUBS = 8  # members that a text of a large group is compared with first
 FEW_OTHERS = 64  # texts that are compared one by one, without looking up shared shingles
 GAP_WORDS = 4096  # words between shared shingles that are aligned at once
 BLOCK_WORDS = 1_000_000  # words that one comparison holds in memory at most, twice
+SLOTS = 1 << 24  # by hash of the doc_id, to tell which texts are compared
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 _OCCURRENCE = np.uint64(0xD6E8FEB86659FD93)
@@ -302,6 +304,22 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found()
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is a ``node`` of ``ids``, and few others.
+
+    A bitmap tells them apart where they are read, so a join with ``ids`` deals out no other
+    texts.
+    """
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        used_slots(ids.select(F.xxhash64("node").alias("key")), SLOTS))
+
+    @F.pandas_udf("boolean")
+    def is_wanted(keys: pd.Series) -> pd.Series:
+        return pd.Series(wanted.value[keys.to_numpy() & (SLOTS - 1)])
+
+    return texts.where(is_wanted(F.xxhash64("doc_id")))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id, kept``: one row per document with its class of copies.
 
@@ -341,7 +359,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.col("node").alias("doc_id"),
         F.concat_ws("-", "component", F.least("block", "other"),
                     F.greatest("block", "other")).alias("group"))
-    links = (texts.join(paired, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
+    links = (texts_of(texts, members).join(paired, "doc_id").repartition("group").sortWithinPartitions("group", "doc_id")
              .select("group", "doc_id", "text").mapInArrow(_links, "a long, b long"))
     classes = connected_components(links)
 

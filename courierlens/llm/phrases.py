@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courierlens.llm.components import used_slots
 from courierlens.llm.text import (mix, range_hashes, running_sums, split_words, text_slices,
                                   utf8_bytes)
 from courierlens.session import shared_dir
@@ -129,19 +130,6 @@ def _spell(frequent, wanted):
     return spell
 
 
-def _slots(keys: DataFrame, slots: int) -> np.ndarray:
-    """Which of the ``slots`` any ``key`` falls into; a bitmap of that size is collected."""
-    place = F.col("key").bitwiseAND(F.lit(slots - 1)) + 1
-    parts = (keys.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    found = np.zeros(slots, bool)
-    for part in parts:
-        bits = np.unpackbits(np.frombuffer(part.bits, np.uint8), bitorder="little").view(bool)
-        start = (part.bucket - 1) * len(bits)
-        found[start:start + len(bits)] = bits[:slots - start]
-    return found
-
-
 def count_phrases(documents: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS,
                   slots: int = SLOTS) -> DataFrame:
     """``lang, phrase, words, n``: all phrases of up to four words that occur ``least``
@@ -175,17 +163,17 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT, shards: int =
         counts = spark.read.schema("key long, tag short, n long").parquet(path)
         shared.unpersist()
         step += 1
-        new = _slots(counts.where((F.col("n") >= least) & (F.col("tag") % 8 < LONGEST)), slots)
+        new = used_slots(counts.where((F.col("n") >= least) & (F.col("tag") % 8 < LONGEST)), slots)
         new &= reached == NEVER
         if new.any():
             reached[new] = last = step
 
     frequent = spark.sparkContext.broadcast(
-        np.where(_slots(counts, slots), 0, NEVER).astype(np.uint8))
+        np.where(used_slots(counts, slots), 0, NEVER).astype(np.uint8))
     stored = "key long, tag short, n long, lang string, phrase string"
     left, paths = counts, [f"{folder}/phrases/{shard}" for shard in range(shards)]
     for shard, path in enumerate(paths):  # the first shard has nearly all frequent phrases
-        wanted = spark.sparkContext.broadcast(_slots(left, slots))
+        wanted = spark.sparkContext.broadcast(used_slots(left, slots))
         spelled = (texts.where(F.col("shard") == shard).select("lang", "text")
                    .mapInArrow(_spell(frequent, wanted), "key long, lang string, phrase string")
                    .groupBy("key")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courierlens.llm.components import connected_components
-from courierlens.llm.near_dedup import aligned_similarity, near_duplicates, text_sequences
+from courierlens.llm.near_dedup import aligned_similarity, near_duplicates, text_sequences, texts_of
 from courierlens.llm.span_dedup import remove_repeated_spans
 from courierlens.llm.vector_dedup import link_vectors
 
@@ -37,6 +37,13 @@ def sentences(generator, number):
             for _ in range(number)]
 
 
+def test_only_texts_that_are_compared_are_dealt_out(spark):
+    texts = spark.range(5000).selectExpr("id as doc_id", "string(id) as text")
+    found = {row.doc_id for row in texts_of(texts, spark.range(0, 5000, 500).toDF("node")).collect()}
+    assert found >= set(range(0, 5000, 500)) and len(found) < 20
+    assert texts_of(texts, spark.range(0).toDF("node")).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def copies():
     """Texts with edits of single words, from none to many, and odd rows."""
