@@ -43,3 +43,18 @@ def test_passes_do_not_multiply_with_the_number_of_models(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("k-means"))
     assert jobs <= max(model.iterations for model in found) + 2 * 6 + 5
+
+
+def test_few_points_are_one_task_whatever_their_partitions(spark):
+    rows = spark.range(300).selectExpr("id", "double(id % 41) as x", "double(id % 37) as y").repartition(9)
+    rows = rows.persist()
+    rows.count()
+    spark.sparkContext.setJobGroup("few", "few")
+    try:
+        k_means.fit(rows, 300, ["x", "y"], "id", [4], 300, 1, 0.0, 4)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        rows.unpersist()
+    tracker = spark.sparkContext.statusTracker()
+    last = max(tracker.getJobIdsForGroup("few"))
+    assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(last).stageIds][-1] == 1
